@@ -47,7 +47,7 @@ def scan_histories(archive: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(content) -> "F.Column":
+def blocks(content) -> "F.Column":
     """Maximal runs of non-empty lines; a line of only white space counts as empty."""
     unix = F.regexp_replace(content, r"\r(?=\n|$)", "")
     blanked = F.regexp_replace(unix, r"(?m)^[\s&&[^\n]]+$", "")
@@ -56,6 +56,24 @@ def _blocks(content) -> "F.Column":
     return F.filter(trimmed, lambda b: b != "")
 
 
+def record_rows(files: DataFrame, blocks_col: str = "blocks", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Files with a ``kind`` and an array of blocks to one row per kept record.
+
+    Ring blocks are kept only with a hand header and a later rake line, trimmed
+    to that span; tournament blocks pass whole. ``block_no`` is the 0-based
+    position of the block in the file and ``record_no`` the 1-based position
+    among the file's kept records.
+    """
+    indexed = F.transform(F.col(blocks_col), lambda b, i: F.struct(
+        i.alias("block_no"),
+        F.when(F.col("kind") == "ring", F.regexp_extract(b, RING_SPAN, 1)).otherwise(b).alias("text")))
+    kept = F.filter(indexed, lambda r: r["text"] != "")
+    return (files.where(F.col("kind") != "ignored")
+            .select("path", "kind", *keep, F.posexplode(kept).alias("pos", "r"))
+            .select("path", (F.col("pos") + 1).cast("int").alias("record_no"), "kind",
+                    F.col("r.text").alias("text"), F.col("r.block_no").alias("block_no"), *keep))
+
+
 def split_records(archive: DataFrame, content_col: str = "content") -> DataFrame:
     """Split ring and tournament files into records on blank lines.
 
@@ -64,15 +82,6 @@ def split_records(archive: DataFrame, content_col: str = "content") -> DataFrame
     records pass whole. ``record_no`` is the 1-based position among kept
     records of the file. Ignored files give nothing.
     """
-    kind = file_kind(F.col("path"))
-    blocks = _blocks(F.col(content_col))
-    ring = F.filter(
-        F.transform(blocks, lambda b: F.regexp_extract(b, RING_SPAN, 1)),
-        lambda b: b != "")
-    kept = F.when(kind == "ring", ring).when(kind == "tournament", blocks)
-    return (archive
-            .select("path", kind.alias("kind"), kept.alias("records"))
-            .where(F.col("kind") != "ignored")
-            .select("path", "kind", F.posexplode("records").alias("pos", "text"))
-            .select("path", (F.col("pos") + 1).cast("int").alias("record_no"),
-                    "kind", "text"))
+    files = archive.select("path", file_kind(F.col("path")).alias("kind"),
+                           blocks(F.col(content_col)).alias("blocks"))
+    return record_rows(files).drop("block_no")
