@@ -337,5 +337,3 @@ def flags_within_opportunity(facts: DataFrame) -> DataFrame:
         bad |= F.col(flag) > F.col(op)
     return facts.where(bad)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["FLAGS"]
