@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from railbird.functions.columns import game_codes, is_krill, is_turbo, plain_amount, series_name, split_buy_in
 from railbird.operators.site import broadcast_if_small
 from railbird.schemas import CHIPS
-from railbird.sources.packets import packet_rows, with_items
+from railbird.sources.packets import packet_rows
 
 # Rows per carry-forward chunk, in seq units.
 SEQ_CHUNK = 1 << 16
@@ -290,19 +290,22 @@ def prize_lines(lines: DataFrame) -> DataFrame:
 
 def standings(packets: DataFrame) -> DataFrame:
     """Tournament standings packets: name, seq, capture time, whether the list is
-    non-empty and all finished, and the (player, rank) list."""
-    st = with_items(packets.where((F.col("command") == "PlayerInfo") & (F.col("fields")["Type"] == "T")).select(
-        F.col("fields")["Table"].alias("name"), "seq", "received_at", "fields"))
-    items = F.transform("items", lambda it: it["item"])
-    players = F.transform(items, lambda m: F.struct(m["Player"].alias("player"),
-                                                    m["Rank"].try_cast("int").alias("rank")))
-    all_done = (F.size(items) > 0) & F.forall(items, lambda m: F.coalesce(m["Chips"] == "Finished", F.lit(False)))
-    return st.select("name", "seq", "received_at", all_done.alias("all_finished"),
-                     F.array_sort(F.filter(players, lambda p: p["player"].isNotNull()),
-                                  lambda a, b: F.when(a["rank"] < b["rank"], -1)
-                                  .when(a["rank"] > b["rank"], 1)
-                                  .when(a["player"] < b["player"], -1)
-                                  .when(a["player"] > b["player"], 1).otherwise(0)).alias("players"))
+    non-empty and all finished, and the (player, rank) list sorted by rank."""
+    st = packets.where((F.col("command") == "PlayerInfo") & (F.col("fields")["Type"] == "T")).select(
+        F.col("fields")["Table"].alias("name"), "seq", "command", "received_at", "fields")
+    items = packet_rows(st, keep=("name", "received_at"))
+    per_packet = items.groupBy("name", "seq", "received_at").agg(
+        F.bool_and(F.coalesce(F.col("item")["Chips"] == "Finished", F.lit(False))).alias("all_finished"),
+        F.array_sort(F.filter(F.collect_list(F.struct(
+            F.col("item")["Rank"].try_cast("int").alias("rank"),
+            F.col("item")["Player"].alias("player"))), lambda p: p["player"].isNotNull())).alias("ranked"))
+    players = F.transform("ranked", lambda p: F.struct(p["player"].alias("player"), p["rank"].alias("rank")))
+    # A standings packet without any numbered key is an empty list, never finished.
+    empty = st.join(per_packet.select("seq"), "seq", "left_anti").select(
+        "name", "seq", "received_at", F.lit(False).alias("all_finished"),
+        F.array().cast("array<struct<player:string,rank:int>>").alias("players"))
+    return per_packet.select("name", "seq", "received_at", "all_finished",
+                             players.alias("players")).unionByName(empty)
 
 
 EVENT_SCHEMA = ("name string, seq long, idx long, kind string, received_at timestamp, "
@@ -398,7 +401,7 @@ def active_tournaments(packets: DataFrame, kept_finishes: DataFrame) -> DataFram
 
 def result_text(kept: DataFrame, attributes: DataFrame) -> DataFrame:
     """Render each kept finish as a result block in the archive's format."""
-    j = kept.join(attributes, "name", "left")
+    j = kept.join(attributes.drop("prizes"), "name", "left")
 
     def flag(c: str) -> Column:
         return F.when(F.coalesce(F.col(c), F.lit(False)), F.lit("1")).otherwise(F.lit("0"))

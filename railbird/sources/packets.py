@@ -46,31 +46,20 @@ def read_packets(raw: DataFrame) -> DataFrame:
     return out.select("seq", "received_at", F.col("fields")["Command"].alias("command"), "fields")
 
 
-def with_items(df: DataFrame, fields: str = "fields", out: str = "items") -> DataFrame:
-    """Add ``out``: array of (idx, item) for the numbered keys of each packet, one map
-    per index from key prefix to value. The entries are sorted once and cut where
-    the index changes; each step reads the previous step's stored array."""
-    entries = F.filter(F.map_entries(F.col(fields)), lambda e: e["key"].rlike(NUMBERED_KEY))
-    keyed = F.array_sort(F.transform(entries, lambda e: F.struct(
-        F.regexp_extract(e["key"], NUMBERED_KEY, 2).cast("bigint").alias("idx"),
-        F.regexp_extract(e["key"], NUMBERED_KEY, 1).alias("prefix"),
-        e["value"].alias("value"))))
-    d = df.withColumn("_k", keyed)
-    k = F.col("_k")
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(k), F.lit(1))),
-                      lambda j: (F.size(k) > 0) & (
-                          (j == 1) | (F.element_at(k, j)["idx"] != F.element_at(k, j - 1)["idx"])))
-    d = d.withColumn("_s", starts)
-    s = F.col("_s")
-    items = F.transform(s, lambda st, g: F.struct(
-        F.element_at(k, st)["idx"].alias("idx"),
-        F.map_from_entries(F.transform(
-            F.slice(k, st, F.coalesce(F.get(s, g + 1), F.size(k) + 1) - st),
-            lambda e: F.struct(e["prefix"], e["value"]))).alias("item")))
-    return d.withColumn(out, items).drop("_k", "_s")
+def packet_rows(packets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (seq, index) of the numbered keys of every packet; ``item`` maps
+    each key prefix of that index to its value (ID1 and Players1 give one item).
 
-
-def packet_rows(packets: DataFrame) -> DataFrame:
-    """One row per (seq, index) of the numbered keys of every packet."""
-    return (with_items(packets).select("seq", "command", F.explode("items").alias("it"))
-            .select("seq", "command", F.col("it.idx").alias("idx"), F.col("it.item").alias("item")))
+    The entries are exploded in place (no shuffle) and regrouped by (seq, idx).
+    Grouping, rather than array lambdas over the packet, keeps the work linear in
+    the number of keys: standings packets carry thousands of them. ``keep`` names
+    further packet columns to carry along.
+    """
+    entries = packets.select("seq", "command", *keep, F.explode(F.map_entries("fields")).alias("e"))
+    numbered = entries.where(F.col("e.key").rlike(NUMBERED_KEY)).select(
+        "seq", "command", *keep,
+        F.regexp_extract("e.key", NUMBERED_KEY, 2).cast("bigint").alias("idx"),
+        F.struct(F.regexp_extract("e.key", NUMBERED_KEY, 1).alias("prefix"),
+                 F.col("e.value").alias("value")).alias("kv"))
+    return (numbered.groupBy("seq", "command", *keep, "idx")
+            .agg(F.map_from_entries(F.collect_list("kv")).alias("item")))
