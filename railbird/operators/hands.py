@@ -60,6 +60,18 @@ STREETS = ["preflop", "flop", "turn", "river"]
 POST_KINDS = {"small": "sb", "big": "bb", "small & big": "sbbb"}
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Fix the columns computed so far, so later steps read them instead of re-deriving them.
+
+    Catalyst merges consecutive projections and would substitute a column's
+    whole expression wherever it is used, including inside per-element array
+    lambdas (the seat list re-parsed for every action, say). A one-row
+    ``inline`` is a narrow step that projections are not merged through, so
+    each array is built once per hand. No shuffle and no extra stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _num(col: Column) -> Column:
     return col.try_cast(CHIPS)
 
@@ -209,10 +221,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.filter("lines", lambda x: x["l"].rlike(SHOWN)),
         lambda x: F.regexp_extract(x["l"], SHOWN, 1))
 
-    step2 = step1.select(
+    step1 = settle(step1)
+    step2 = settle(step1.select(
         "*",
         raw_actions.alias("raw_actions"),
-    ).select(
+    )).select(
         *[c for c in step1.columns if c not in ("post_rows", "pay_rows")],
         F.transform("post_rows", lambda p: F.struct(
             _seat_of(F.col("seats"), p["player"]).alias("seat"), p["player"].alias("player"),
@@ -225,6 +238,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.when(shown_ok, shown_players).otherwise(F.array().cast("array<string>")).alias("shown"),
         _seat_of(F.col("seats"), F.col("dealer")).alias("dealer_seat"),
     )
+    step2 = settle(step2)
 
     sb = F.get(F.filter("posts", lambda p: p["kind"] == "sb"), 0)["amount"]
     bb = F.get(F.filter("posts", lambda p: p["kind"] == "bb"), 0)["amount"]
@@ -381,10 +395,10 @@ def player_hands(hands: DataFrame) -> DataFrame:
     """One fact row per seat line of every hand: net, showdown flags and the 14 flags."""
     pre = F.filter("actions", lambda a: a["street"] == "preflop")
     raise_pos = F.transform(F.filter(pre, lambda a: a["verb"] == "R"), lambda a: a["pos"])
-    anchors = hands.select(
+    anchors = settle(hands.select(
         *HAND_COLUMNS, "seats", "posts", "actions", "payouts", "shown", "has_showdown",
         F.get(raise_pos, 0).alias("r1"), F.get(raise_pos, 1).alias("r2"),
-    )
+    ))
     pre = F.filter("actions", lambda a: a["street"] == "preflop")
     flop = F.filter("actions", lambda a: a["street"] == "flop")
     r1, r2 = F.col("r1"), F.col("r2")
@@ -399,6 +413,7 @@ def player_hands(hands: DataFrame) -> DataFrame:
         _raise_response_seat(tail3).alias("r_pf3b_seat"),
         initiative.alias("init_seat"),
     )
+    anchors = settle(anchors)
     cb_first = F.get(F.filter(flop, lambda a: a["seat"] == F.col("init_seat")), 0)
     anchors = anchors.select(
         "*",
@@ -406,6 +421,7 @@ def player_hands(hands: DataFrame) -> DataFrame:
         F.when(cb_first["verb"] == "B", F.col("init_seat")).alias("cbet_seat"),
         F.when(cb_first["verb"] == "B", cb_first["pos"]).alias("cbet_pos"),
     )
+    anchors = settle(anchors)
     tailc = F.filter(flop, lambda a: F.col("cbet_pos").isNotNull() & (a["pos"] > F.col("cbet_pos")))
     anchors = anchors.select(
         "*",
@@ -413,6 +429,7 @@ def player_hands(hands: DataFrame) -> DataFrame:
         _response_seat(tailc, "F", "C").alias("c_cbet_seat"),
         _raise_response_seat(tailc).alias("r_cbet_seat"),
     )
+    anchors = settle(anchors)
 
     rows = anchors.select("*", F.inline("seats")).drop("seats")
     seat, player = F.col("seat"), F.col("player")

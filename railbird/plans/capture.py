@@ -25,6 +25,20 @@ def packets(spark, tables_dir) -> DataFrame:
     return P.read_packets(raw_packets(spark, tables_dir))
 
 
+TOURNAMENT_COMMANDS = ["PlayerInfo", "TableInfo", "TournamentLobby"]
+
+
+def tournament_packets(spark, tables_dir) -> DataFrame:
+    """Decoded tournament packets, written once to the shared folder.
+
+    The finish, attribute and activation views all branch off these rows;
+    checkpointing them decodes each payload once per job instead of once per
+    branch, and cuts the lineage before the per-tournament state step.
+    """
+    shared_dir(spark)
+    return packets(spark, tables_dir).where(F.col("command").isin(TOURNAMENT_COMMANDS)).checkpoint(eager=True)
+
+
 def rakeless(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "rakeless_tables")
 
@@ -64,28 +78,27 @@ def export_hands(spark, tables_dir):
 
 
 def tournament_attributes(spark, tables_dir):
-    return FD.tournament_attributes(packets(spark, tables_dir))
+    return FD.tournament_attributes(tournament_packets(spark, tables_dir))
 
 
 def finished_tournaments(spark, tables_dir):
-    return FD.finished_tournaments(packets(spark, tables_dir)).select(
+    return FD.finished_tournaments(tournament_packets(spark, tables_dir)).select(
         "name", "finish_seq", "finished_at", "players")
 
 
 def dedupe_finishes(spark, tables_dir):
-    return FD.dedupe_finishes(FD.finished_tournaments(packets(spark, tables_dir))).select(
+    return FD.dedupe_finishes(FD.finished_tournaments(tournament_packets(spark, tables_dir))).select(
         "name", "finish_seq", "received_at")
 
 
 def _kept(spark, tables_dir):
-    return FD.dedupe_finishes(FD.finished_tournaments(packets(spark, tables_dir)))
+    return FD.dedupe_finishes(FD.finished_tournaments(tournament_packets(spark, tables_dir)))
 
 
 def capture_tournament_finishes(spark, tables_dir):
     """One row per finisher of each kept finish, with prizes; result blocks are
     also written as daily files."""
-    shared_dir(spark)
-    pk = packets(spark, tables_dir)
+    pk = tournament_packets(spark, tables_dir)
     kept = FD.dedupe_finishes(FD.finished_tournaments(pk)).checkpoint(eager=True)
     FD.write_result_files(FD.result_text(kept, FD.tournament_attributes(pk)), fresh_dir(spark, "result-files"))
     return FD.finish_rows(kept)
@@ -93,8 +106,7 @@ def capture_tournament_finishes(spark, tables_dir):
 
 def export_tournaments(spark, tables_dir):
     """Captured results rendered in the archive's result format, filed by day."""
-    shared_dir(spark)
-    pk = packets(spark, tables_dir)
+    pk = tournament_packets(spark, tables_dir)
     kept = FD.dedupe_finishes(FD.finished_tournaments(pk)).checkpoint(eager=True)
     blocks = FD.result_text(kept, FD.tournament_attributes(pk)).checkpoint(eager=True)
     FD.write_result_files(blocks, fresh_dir(spark, "result-files"))
@@ -110,7 +122,7 @@ def online_players(spark, tables_dir):
 
 
 def active_tournaments(spark, tables_dir):
-    pk = packets(spark, tables_dir)
+    pk = tournament_packets(spark, tables_dir)
     return FD.active_tournaments(pk, FD.dedupe_finishes(FD.finished_tournaments(pk)))
 
 
