@@ -14,6 +14,7 @@ from railbird.operators import feed as FD
 from railbird.schemas import read_table
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import packets as P
+from railbird.streaming import capture as SC
 
 
 def raw_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +133,14 @@ def feed_stalls(spark, tables_dir, gap_seconds: int = 120):
 
 def server_time(spark, tables_dir, offset_seconds=None):
     return FD.server_time(packets(spark, tables_dir), offset_seconds)
+
+
+def capture_ring_hands(spark, tables_dir):
+    """Ring hands captured by the streaming form: the packet table is read as a
+    file stream, hands are appended to a sink and per-table state is kept in a
+    checkpoint under the shared folder."""
+    shared_dir(spark)
+    run = fresh_dir(spark, "capture")
+    SC.run_capture(spark, tables_dir, rakeless(spark, tables_dir), f"{run}/hands", f"{run}/checkpoint",
+                   glob="feed_packets.parquet")
+    return spark.read.schema(SC.HAND_SCHEMA).parquet(f"{run}/hands")

@@ -20,6 +20,7 @@ from railbird.schemas import FACT_COLUMNS, HOURLY_COLUMNS, read_table
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import archive as A
 from railbird.sources import manifest as M
+from railbird.streaming import load as SL
 
 # Facts played before this instant form the "already loaded" part of the merge example.
 MERGE_SPLIT = "2024-04-01 00:00:00"
@@ -255,3 +256,13 @@ def merge_hourly(spark, tables_dir, split_at: str = MERGE_SPLIT):
     W.build_hourly(spark, root)
     W.merge_batch(spark, root, facts.where(F.col("played_at") >= cut))
     return W.read(spark, root, "hourly").select(*HOURLY_COLUMNS)
+
+
+def continuous_ring_load(spark, tables_dir):
+    """The archive read as a file stream and folded into a warehouse batch by
+    batch; returns the hourly rollup once every file has been processed."""
+    use_utc(spark)
+    shared_dir(spark)
+    run = fresh_dir(spark, "continuous")
+    SL.run_load(spark, tables_dir, f"{run}/warehouse", f"{run}/checkpoint", glob="archive_files.parquet")
+    return W.read(spark, f"{run}/warehouse", "hourly").select(*HOURLY_COLUMNS)
