@@ -45,6 +45,27 @@ def variant(limit_type="limit_type", game_type="game_type") -> Column:
     return F.concat(_col(limit_type), _col(game_type))
 
 
+def half_even_hundredths(num, den) -> Column:
+    """num / den rounded half to even to two decimals, exactly, as decimal(18,2).
+
+    ``num`` and ``den`` are integer columns with den > 0. The quotient is taken
+    in integer hundredths, so no binary or intermediate decimal rounding can
+    move a tie: 3.125 gives 3.12 and 2.675 gives 2.68.
+    """
+    n, d = _col(num).cast("long"), _col(den).cast("long")
+    a = F.abs(n) * 100
+    r = a % d
+    q = ((a - r) / d).cast("long")
+    up = F.when(r * 2 > d, 1).when((r * 2 == d) & (q % 2 == 1), 1).otherwise(0)
+    hundredths = F.signum(n).cast("long") * (q + up)
+    return (hundredths.cast("decimal(18,0)") * F.lit(0.01).cast("decimal(3,2)")).cast(CHIPS)
+
+
+def cents(amount) -> Column:
+    """A chip amount as a whole number of hundredths."""
+    return (_col(amount) * 100).cast("long")
+
+
 def series_name(name="name") -> Column:
     """Tournament series: trimmed text before the first '#' when '#' occurs after the
     first character; otherwise the name unchanged."""

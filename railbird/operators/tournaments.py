@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.functions.columns import (
-    PERIODS, ascii_upper, is_krill, is_turbo, period_start, series_name, ts_literal)
+    PERIODS, ascii_upper, cents, half_even_hundredths, is_krill, is_turbo, period_start, series_name,
+    ts_literal)
 from railbird.operators.ring import parse_player_list, top_and_bottom
 from railbird.schemas import CHIPS
 
@@ -96,11 +97,10 @@ def derive_entry_columns(df: DataFrame) -> DataFrame:
     """
     prize = F.coalesce(F.col("prize"), F.lit(0).cast(CHIPS))
     net = (prize - F.col("buy_in")).cast(CHIPS)
-    pct = F.bround((F.col("rank").cast("decimal(20,4)") - F.lit(0.5)) * 100
-                   / F.col("field_size").cast("decimal(20,4)"), 2).cast("decimal(18,2)")
+    # percentile = 100 * (rank - 0.5) / field_size = (2 * rank - 1) * 50 / field_size
+    pct = half_even_hundredths((F.col("rank") * 2 - 1) * 50, F.col("field_size"))
     roi = F.when(F.col("buy_in") == 0, F.lit(0).cast("decimal(18,2)")).otherwise(
-        F.bround(net.cast("decimal(24,6)") / F.col("buy_in").cast("decimal(24,6)"), 2)
-        .cast("decimal(18,2)"))
+        half_even_hundredths(cents(net), cents(F.col("buy_in"))))
     return df.withColumns({
         "net": net, "percentile": pct, "roi": roi, "itm": prize > 0,
         "series": series_name("name"), "krill": is_krill("name"), "turbo": is_turbo("name"),
