@@ -90,3 +90,54 @@ SELECT DISTINCT tourney_name AS name,
     contains(lower(tourney_name), 'turbo') AS turbo
 FROM tourney_results
 """
+
+
+def _rate(num: str, den: str) -> str:
+    return f"CAST({num} AS DOUBLE) / (0.001 + CAST({den} AS DOUBLE))"
+
+
+# Style rates per stored player name over all distinct fact rows (no filters).
+HUD_SQL = f"""
+WITH facts AS (SELECT DISTINCT * FROM seat_results),
+sums AS (
+    SELECT player, count(*) AS hands, sum(net) AS net,
+        {", ".join(f"sum({c}) AS {c}" for c in ["wtsd", "wsd", *FLAGS])}
+    FROM facts GROUP BY player
+)
+SELECT player, CAST(hands AS BIGINT) AS hands, CAST(net AS DECIMAL(18,2)) AS net,
+    {_rate("vpip", "op_vpip")} AS vpip,
+    {_rate("pfr + pf3b + r_pf3b", "op_pfr + op_pf3b + f_pf3b + c_pf3b + r_pf3b")} AS pfr,
+    {_rate("pf3b", "op_pf3b")} AS pf3b,
+    {_rate("cbet", "op_cbet")} AS cbet,
+    {_rate("f_pf3b", "f_pf3b + c_pf3b + r_pf3b")} AS f_pf3b,
+    {_rate("c_pf3b", "f_pf3b + c_pf3b + r_pf3b")} AS c_pf3b,
+    {_rate("r_pf3b", "f_pf3b + c_pf3b + r_pf3b")} AS r_pf3b,
+    {_rate("f_cbet", "f_cbet + c_cbet + r_cbet")} AS f_cbet,
+    {_rate("c_cbet", "f_cbet + c_cbet + r_cbet")} AS c_cbet,
+    {_rate("r_cbet", "f_cbet + c_cbet + r_cbet")} AS r_cbet,
+    CAST(wtsd AS DOUBLE) / CAST(hands AS DOUBLE) AS wtsd,
+    {_rate("wsd", "wtsd")} AS wsd
+FROM sums
+"""
+
+# Ring and tournament totals per exact name; either side may be missing.
+PLAYER_TOTALS_SQL = f"""
+WITH ring AS (
+    SELECT player, count(*) AS ring_hands, sum(net) AS ring_net
+    FROM (SELECT DISTINCT * FROM seat_results) GROUP BY player
+),
+tour AS (
+    SELECT player, count(*) AS games, sum(net) AS tourney_net,
+        100 * sum(CAST(roi AS DOUBLE) * CAST(buy_in AS DOUBLE))
+            / (0.00001 + sum(CAST(buy_in AS DOUBLE))) AS tourney_roi
+    FROM ({TOURNAMENT_ENTRIES_SQL}) GROUP BY player
+)
+SELECT coalesce(ring.player, tour.player) AS player,
+    CAST(coalesce(ring_hands, 0) AS BIGINT) AS ring_hands,
+    CAST(coalesce(ring_net, 0) AS DECIMAL(18,2)) AS ring_net,
+    CAST(coalesce(games, 0) AS BIGINT) AS games,
+    CAST(coalesce(tourney_net, 0) AS DECIMAL(18,2)) AS tourney_net,
+    tourney_roi,
+    CAST(coalesce(ring_net, 0) + coalesce(tourney_net, 0) AS DECIMAL(18,2)) AS total_net
+FROM ring FULL OUTER JOIN tour ON ring.player = tour.player
+"""

@@ -15,6 +15,8 @@ CASES = [
     (reports.tournament_entries, reports_sql.TOURNAMENT_ENTRIES_SQL),
     (reports.buy_in_summary, reports_sql.BUY_IN_SUMMARY_SQL),
     (reports.tournament_name_features, reports_sql.TOURNAMENT_NAME_FEATURES_SQL),
+    (reports.hud, reports_sql.HUD_SQL),
+    (reports.player_totals, reports_sql.PLAYER_TOTALS_SQL),
 ]
 
 
