@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railbird.functions.columns import settle
 from railbird.schemas import CHIPS, FLAGS, HAND_COLUMNS
 
 PLAYER = r"[A-Za-z0-9_-]+"
@@ -60,18 +61,6 @@ STREETS = ["preflop", "flop", "turn", "river"]
 POST_KINDS = {"small": "sb", "big": "bb", "small & big": "sbbb"}
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Fix the columns computed so far, so later steps read them instead of re-deriving them.
-
-    Catalyst merges consecutive projections and would substitute a column's
-    whole expression wherever it is used, including inside per-element array
-    lambdas (the seat list re-parsed for every action, say). A one-row
-    ``inline`` is a narrow step that projections are not merged through, so
-    each array is built once per hand. No shuffle and no extra stage.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def _num(col: Column) -> Column:
     return col.try_cast(CHIPS)
 

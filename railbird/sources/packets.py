@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railbird.functions.columns import settle
+
 # A numbered key: a letter prefix and a positive decimal index (ID1, Player3, LI1234).
 NUMBERED_KEY = r"^([A-Za-z]+)([1-9][0-9]*)$"
 
@@ -39,7 +41,7 @@ def read_packets(raw: DataFrame) -> DataFrame:
     """Typed packets: one row per distinct seq with a non-empty payload, the command
     and a map of all kept pairs (Command included); a repeated key keeps its first value."""
     distinct = raw.where(F.col("payload").isNotNull() & (F.col("payload") != "")).dropDuplicates(["seq"])
-    sorted_pairs = distinct.select("seq", "received_at", decode_pairs(F.col("payload")).alias("_p"))
+    sorted_pairs = settle(distinct.select("seq", "received_at", decode_pairs(F.col("payload")).alias("_p")))
     kept = sorted_pairs.select("seq", "received_at", first_of_each_key("_p").alias("_p"))
     fields = F.map_from_entries(F.transform("_p", lambda p: F.struct(p["k"], p["v"])))
     out = kept.select("seq", "received_at", fields.alias("fields"))
