@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railbird.llm import bpe, pivot_search, projected_neighbours, site_tree
+from railbird.llm import bpe, language, pivot_search, projected_neighbours, quality, site_tree, toxicity
 from railbird.llm.host_trust import Rule, judge_urls
+from railbird.llm.samples import id_remainder, labelled_sample
 from railbird.llm.vectors import usable_vectors
 from railbird.schemas import read_table
 
@@ -62,3 +63,42 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for every page, by the rules or else by the trust in its host."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.predict_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_rejected").alias("rejected"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(id_remainder(F.col("doc_id"), 3) != 1)
+    model = quality.fit_quality(labelled_sample(docs, labels, "quality", quality.MOST_PER_LABEL))
+    score = F.col("quality_score")
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(id_remainder(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"),
+        score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A chain over insults, contempt and toxicity as a whole, from texts with a general toxicity label."""
+    sample = labelled_sample(docs, labels, "toxic", toxicity.MOST_PER_LABEL)
+    kind = lambda own, other: toxicity.kind_label(F.col("text"), F.col("label"), own, other)
+    sample = sample.select("id", "text", "weight", F.col("label").alias("toxic"),
+                           kind(toxicity.INSULT_WORDS, toxicity.CONTEMPT_WORDS).alias("insult"),
+                           kind(toxicity.CONTEMPT_WORDS, toxicity.INSULT_WORDS).alias("contempt"))
+    return toxicity.fit_toxicity(sample, ["insult", "contempt", "toxic"])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each toxicity category, and the verdict, for every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    found = toxicity.score_toxicity(docs, model).drop("text")
+    return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
