@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railbird.llm import bpe, language, pivot_search, projected_neighbours, quality, site_tree, toxicity
 from railbird.llm.host_trust import Rule, judge_urls
+from railbird.llm.near_duplicates import group_near_duplicates
 from railbird.llm.samples import id_remainder, labelled_sample
 from railbird.llm.vectors import usable_vectors
 from railbird.schemas import read_table
@@ -102,3 +103,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
     found = toxicity.score_toxicity(docs, model).drop("text")
     return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, at 85 percent common five-word shingles."""
+    found = group_near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
+    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
