@@ -8,23 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbird.llm import bpe, language, pivot_search, projected_neighbours, quality, site_tree, toxicity
 from railbird.llm.host_trust import Rule, judge_urls
+from railbird.llm.mixture import mix_to_weights, word_count
 from railbird.llm.near_duplicates import group_near_duplicates
 from railbird.llm.samples import id_remainder, labelled_sample
 from railbird.llm.vectors import usable_vectors
 from railbird.schemas import read_table
 
 WORD_BPE_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.4
 URL_RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 ]
+# The share of each kind of text, and of each language within every kind.
+KIND_WEIGHTS = {"note": 1.0, "article": 5.0, "long read": 4.0}
+LANGUAGE_WEIGHTS = {"en": 6.0, "de": 2.0, "fr": 2.0, "es": 2.0}
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -102,7 +107,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
     found = toxicity.score_toxicity(docs, model).drop("text")
-    return found.withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return found.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +115,23 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = group_near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def kind_of_text(text: Column) -> Column:
+    """Texts below 500 characters are notes, below 5,000 articles, the others long reads."""
+    length = F.coalesce(F.length(text), F.lit(0))
+    return F.when(length < 500, "note").when(length < 5000, "article").otherwise("long read")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents mixed by kind of text, language and source, sources alike, in all as many tokens as there are."""
+    weights = {(kind,): weight for kind, weight in KIND_WEIGHTS.items()}
+    weights |= {(kind, lang): weight for kind in KIND_WEIGHTS for lang, weight in LANGUAGE_WEIGHTS.items()}
+    return mix_to_weights(docs, [kind_of_text(F.col("text")), F.col("lang"), F.col("source")], weights)
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents a mixture to the target weights uses, and how often."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mix_documents(docs).select("doc_id", kind_of_text(F.col("text")).alias("kind"), "lang", "source", "epoch",
+                                      word_count(F.col("text")).alias("n_tokens"))

@@ -134,7 +134,25 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     components = connected_components(stars.union(confirm(across)))
 
     of_class = classes.select("first", "second", F.col("id").alias("representative"))
-    found = (signed.join(of_class, ["first", "second"], "left").alias("d")
+    return (signed.join(of_class, ["first", "second"], "left").alias("d")
              .join(components.alias("c"), F.col("representative") == F.col("c.id"), "left")
              .select("d.id", "size", F.coalesce("component", "representative", "d.id").alias("component")))
-    return found
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that share an id one is kept. Rows with a null id can't be told
+    apart and all stay.
+    """
+    found = group_near_duplicates(docs, id_col, text_col, width, percent).groupBy("id").agg(
+        F.min("component").alias("component"), F.count("*").alias("rows")).checkpoint()
+    gone = found.where(F.col("component") < F.col("id")).select(F.col("id").alias("gone"))
+    own = F.col(id_col).cast("long")
+    kept = docs.join(gone, own == F.col("gone"), "left_anti")
+    repeated = found.where((F.col("component") == F.col("id")) & (F.col("rows") > 1)).select(F.col("id").alias("repeated"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, own == F.col("repeated"), "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, own == F.col("repeated"), "left_anti").union(once)
