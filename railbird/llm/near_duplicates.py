@@ -9,9 +9,13 @@ partners under those that are left: the values of a passage that a thousand
 documents share are skipped, the rare ones are merged.
 
 Meetings are not turned into all pairs of a posting list. First each document
-is compared with one leader it shares a posting with, which joins most of a
-group of near copies. Then only documents are paired that share a posting but
-lie in different components; no link between components is missed by that.
+is compared with one leader: of all it shares a posting with, the document
+whose own postings are the longest, or that document's own leader. In a group
+of near copies this is about the text they stem from. That joins most of a group. Then only documents are paired
+that share a posting but lie in different components; no link between
+components is missed by that. Two followers of a leader have in common at most
+what each has in common with the leader, plus shingles that the leader lacks
+and several followers have; where that is too little they aren't paired.
 Pairs whose signatures agree often enough are confirmed on the full sets.
 """
 
@@ -105,33 +109,46 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lengths = posted.groupBy("posting").count().where(F.col("count") > 1)
     # What stands in one signature only can't match; it is merged first and finds nobody.
     met = (posted.join(lengths, "posting").groupBy("id", "size")
-           .agg(F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"].alias("postings"))
+           .agg(F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"].alias("postings"), F.sum("count").alias("reach"))
            .where(F.size("postings") >= least).checkpoint())
     kept = F.slice("postings", 1, F.size("postings") - least + 1)
-    lists = met.select("id", "size", F.explode(kept).alias("posting"))
-
+    lists = met.select("id", "size", "reach", F.explode(kept).alias("posting"))
     sets = full_sets(texts.join(met.select("id").distinct(), "id", "left_semi"), width).checkpoint()
     side = lambda df, name: df.select(*[F.col(c).alias(f"{c}_{name}" if c != "id" else name) for c in df.columns])
-    close = similar(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"), percent)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        agreeing = (pairs.join(side(met, "a"), "a").join(side(met, "b"), "b")
-                    .where(close & (F.size(F.array_intersect("postings_a", "postings_b")) >= least)).select("a", "b").distinct())
-        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        return (agreeing.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-                .where(similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
-
-    leaders = lists.groupBy("posting").agg(F.min("id").alias("a"))
-    led = lists.join(leaders, "posting").where(F.col("a") < F.col("id")).groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
-    stars = confirm(led).checkpoint()
-    grouped = (lists.join(connected_components(stars), "id", "left")
-               .select("id", "size", "posting", F.coalesce("component", "id").alias("component")))
+
+    leaders = lists.groupBy("posting").agg(F.max(F.struct("reach", (-F.col("id")).alias("id"))).alias("first"))
+    led = lists.join(leaders, "posting").groupBy("id").agg((-F.max("first")["id"]).alias("leader")).checkpoint()
+    for _ in range(2):  # a leader may follow another; the group is compared with the last
+        above = led.select(F.col("id").alias("leader"), F.col("leader").alias("above"))
+        led = led.join(above, "leader").select("id", F.col("above").alias("leader"))
+    followers = (led.join(sets, "id").join(side(sets, "leader"), "leader")
+                 .select("id", "leader", F.size(F.array_intersect("shingles", "shingles_leader")).alias("common"),
+                         F.size("shingles").alias("own"), F.size("shingles_leader").alias("other"),
+                         F.array_except("shingles", "shingles_leader").alias("new")).checkpoint())
+    stars = followers.where((F.col("id") != F.col("leader")) & similar(F.col("common"), F.col("own"), F.col("other"), percent)).select(
+        F.col("id").alias("a"), F.col("leader").alias("b"))
+    new = followers.select("id", "leader", F.explode("new").alias("shingle"))
+    shared = new.groupBy("leader", "shingle").count().where(F.col("count") > 1)
+    bounds = (followers.groupBy("id", "leader").agg(F.max("common").alias("common"))
+              .join(new.join(shared, ["leader", "shingle"]).groupBy("id").agg(F.count("*").alias("new")), "id", "left").fillna(0, ["new"]))
+
+    grouped = (lists.drop("reach").join(bounds, "id").join(connected_components(stars), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
     mixed = grouped.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = grouped.join(mixed.select("posting"), "posting", "left_semi").checkpoint()
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    most = F.when(F.col("leader_a") == F.col("leader_b"), F.least("common_a", "common_b") + F.least("new_a", "new_b"))
+    most = F.least(most, size_a, size_b)
     across = (side(apart, "a").withColumnRenamed("posting_a", "posting")
               .join(side(apart, "b").withColumnRenamed("posting_b", "posting"), "posting")
-              .where((F.col("component_a") < F.col("component_b")) & close).select("a", "b").distinct())
-    components = connected_components(stars.union(confirm(across)))
+              .where((F.col("component_a") < F.col("component_b")) & similar(most, size_a, size_b, percent))
+              .select("a", "b").distinct())
+    agreeing = (across.join(side(met, "a"), "a").join(side(met, "b"), "b")
+                .where(F.size(F.array_intersect("postings_a", "postings_b")) >= least).select("a", "b").distinct())
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    links = (agreeing.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+             .where(similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
+    components = connected_components(stars.union(links))
 
     of_class = classes.select("first", "second", F.col("id").alias("representative"))
     return (signed.join(of_class, ["first", "second"], "left").alias("d")
