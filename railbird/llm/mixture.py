@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.llm.samples import share_of
-from railbird.session import fresh_dir
+from railbird.llm.tables import stored
 
 RANGES = 4096
 UNKNOWN = "unknown"
@@ -82,7 +82,6 @@ def mix_to_weights(docs: DataFrame, levels: list[Column], weights: dict[tuple[st
     where the budget ends; a group of such texts only is left out. An input column ``epoch`` is replaced; repeated
     rows are chosen each on their own, and an empty table stays empty.
     """
-    spark = docs.sparkSession
     kept = docs.drop("epoch")
     place = share_of(F.col(id_col), 1000 + seed)
     rows = kept.select(
@@ -91,9 +90,7 @@ def mix_to_weights(docs: DataFrame, levels: list[Column], weights: dict[tuple[st
         word_count(F.col(text_col)).alias("tokens"), F.coalesce(place, F.lit(0.0)).alias("place"),
         F.floor(F.coalesce(place, F.lit(0.0)) * RANGES).cast("int").alias("range"))
 
-    ranges_at = fresh_dir(spark, "mixture-ranges")
-    rows.groupBy("path", "range").agg(F.sum("tokens").alias("tokens")).write.parquet(ranges_at)
-    ranges = spark.read.parquet(ranges_at)
+    ranges = stored(rows.groupBy("path", "range").agg(F.sum("tokens").alias("tokens")), "mixture-ranges")
     budgets = leaf_budgets(ranges.groupBy("path").agg(F.sum("tokens").alias("supply")), len(levels), weights, total, max_epochs)
     # Rounding may lift a full leaf's budget a hair above or below its whole passes.
     passes = F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + 1e-9)).otherwise(max_epochs)
@@ -103,11 +100,8 @@ def mix_to_weights(docs: DataFrame, levels: list[Column], weights: dict[tuple[st
     ends = (ranges.join(plans, "path").withColumn("after", F.sum("tokens").over(ended))
             .where(F.col("after") > F.col("part")).groupBy("path")
             .agg(F.min(F.struct("range", (F.col("part") - F.col("after") + F.col("tokens")).alias("rest"))).alias("end")))
-    plans_at = fresh_dir(spark, "mixture-plans")
-    plans.join(ends, "path", "left").select("path", "passes", "end.range", "end.rest").withColumnsRenamed(
-        {"range": "end_range"}).write.parquet(plans_at)
-    # A small table of known size, so that Spark needn't shuffle the documents to join it.
-    planned = rows.join(spark.read.parquet(plans_at), "path")
+    plans = plans.join(ends, "path", "left").select("path", "passes", F.col("end.range").alias("end_range"), "end.rest")
+    planned = rows.join(stored(plans, "mixture-plans"), "path")
 
     at_end = F.col("range") == F.col("end_range")
     inside = planned.where(~F.coalesce(at_end, F.lit(False))).withColumn(

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbird.llm.host_trust import url_host
+from railbird.llm.tables import stored
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 20
@@ -214,7 +215,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                        F.col(html_col).alias("html"))
     removed = (node_importance(own, min_pages).where(F.col("importance") < min_importance)
                .groupBy("host").agg(F.collect_list("path").alias("removed")))
-    rows = own.join(removed, "host", "left").select("id", "url", "html", "removed")
+    rows = own.join(stored(removed, "removed-branches"), "host", "left").select("id", "url", "html", "removed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
