@@ -49,25 +49,22 @@ def share_budget(nodes: DataFrame, parent: list[str]) -> DataFrame:
             .drop("full"))
 
 
-def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...], float], total: float | None,
+def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...], float], total: float,
                  max_epochs: int) -> DataFrame:
     """``path``, ``supply`` and ``budget`` in tokens of each leaf that gets any.
 
     ``leaves`` has ``path`` (an array of ``levels`` names) and ``supply``.
-    ``total`` None means as many tokens as there are.
     """
     given = F.create_map(*[x for path, w in weights.items() for x in (F.lit("\n".join(path)), F.lit(float(w)))]) if weights else None
     upto = lambda depth: F.slice("path", 1, depth)
-    parents = leaves.agg((F.lit(float(total)) if total is not None else F.sum("supply").cast("double")).alias("budget")).select(
-        F.array().cast("array<string>").alias("parent"), "budget")
+    parents = None
     for depth in range(1, levels + 1):
-        node = F.array_join(upto(depth), "\n")
         nodes = leaves.groupBy(upto(depth).alias("node")).agg((F.sum("supply") * max_epochs).cast("double").alias("capacity"))
         weight = F.coalesce(given[F.array_join("node", "\n")], F.lit(1.0)) if weights else F.lit(1.0)
         nodes = nodes.select("node", F.slice("node", 1, depth - 1).alias("parent"), "capacity", weight.alias("weight"))
-        shared = share_budget(nodes.join(parents.withColumnRenamed("budget", "available"), "parent"), ["parent"])
-        parents = shared.select(F.col("node").alias("parent"), "budget")
-    return leaves.join(parents.withColumnRenamed("parent", "path"), "path").where(F.col("budget") > 0)
+        nodes = nodes.join(parents, "parent") if parents else nodes.withColumn("available", F.lit(float(total)))
+        parents = share_budget(nodes, ["parent"]).select(F.col("node").alias("parent"), F.col("budget").alias("available"))
+    return leaves.join(parents.toDF("path", "budget"), "path").where(F.col("budget") > 0)
 
 
 def mix_to_weights(docs: DataFrame, levels: list[Column], weights: dict[tuple[str, ...], float], total: float | None = None,
@@ -91,6 +88,8 @@ def mix_to_weights(docs: DataFrame, levels: list[Column], weights: dict[tuple[st
         F.floor(F.coalesce(place, F.lit(0.0)) * RANGES).cast("int").alias("range"))
 
     ranges = stored(rows.groupBy("path", "range").agg(F.sum("tokens").alias("tokens")), "mixture-ranges")
+    if total is None:
+        total = ranges.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(ranges.groupBy("path").agg(F.sum("tokens").alias("supply")), len(levels), weights, total, max_epochs)
     # Rounding may lift a full leaf's budget a hair above or below its whole passes.
     passes = F.when(F.col("supply") > 0, F.floor(F.col("budget") / F.col("supply") + 1e-9)).otherwise(max_epochs)

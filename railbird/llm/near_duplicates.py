@@ -14,8 +14,8 @@ whose own postings are the longest, or that document's own leader. In a group
 of near copies this is about the text they stem from. That joins most of a group. Then only documents are paired
 that share a posting but lie in different components; no link between
 components is missed by that. Two followers of a leader have in common at most
-what each has in common with the leader, plus shingles that the leader lacks
-and several followers have; where that is too little they aren't paired.
+what each has in common with the leader, plus what they share of the shingles
+that the leader lacks; where that is too little they aren't paired.
 Pairs whose signatures agree often enough are confirmed on the full sets.
 """
 
@@ -36,6 +36,8 @@ from railbird.session import shared_dir
 COORDINATES = 64
 MISS_DEVIATIONS = 4.2
 ROWS_PER_OUTPUT = 512
+# Longer lists of shingles that a leader lacks are carried as their length only, which bounds as safely but less closely.
+CARRIED_SHINGLES = 64
 
 
 def least_matches(percent: int, coordinates: int = COORDINATES) -> int:
@@ -130,14 +132,19 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     new = followers.select("id", "leader", F.explode("new").alias("shingle"))
     shared = new.groupBy("leader", "shingle").count().where(F.col("count") > 1)
     bounds = (followers.groupBy("id", "leader").agg(F.max("common").alias("common"))
-              .join(new.join(shared, ["leader", "shingle"]).groupBy("id").agg(F.count("*").alias("new")), "id", "left").fillna(0, ["new"]))
+              .join(new.join(shared, ["leader", "shingle"]).groupBy("id").agg(F.collect_set("shingle").alias("new")), "id", "left")
+              .withColumn("new", F.coalesce("new", F.array().cast("array<long>")))
+              .select("id", "leader", "common", F.size("new").alias("more"),
+                      F.when(F.size("new") <= CARRIED_SHINGLES, F.col("new")).alias("new")))
 
     grouped = (lists.drop("reach").join(bounds, "id").join(connected_components(stars), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
     mixed = grouped.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = grouped.join(mixed.select("posting"), "posting", "left_semi").checkpoint()
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    most = F.when(F.col("leader_a") == F.col("leader_b"), F.least("common_a", "common_b") + F.least("new_a", "new_b"))
+    both_new = F.when(F.col("new_a").isNotNull() & F.col("new_b").isNotNull(), F.size(F.array_intersect("new_a", "new_b")))
+    most = F.when(F.col("leader_a") == F.col("leader_b"),
+                  F.least("common_a", "common_b") + F.coalesce(both_new, F.least("more_a", "more_b")))
     most = F.least(most, size_a, size_b)
     across = (side(apart, "a").withColumnRenamed("posting_a", "posting")
               .join(side(apart, "b").withColumnRenamed("posting_b", "posting"), "posting")
