@@ -108,12 +108,6 @@ def hour_of(ts="played_at") -> Column:
     return F.date_trunc("hour", _col(ts))
 
 
-def shift_seconds(ts, offset_seconds) -> Column:
-    """Shift a timestamp by a signed number of seconds (server-minus-local offset)."""
-    micros = (_col(offset_seconds).cast("double") * 1_000_000).cast("long")
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + micros)
-
-
 # ---------------------------------------------------------------------------
 # Trailing periods
 # ---------------------------------------------------------------------------

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.functions.columns import game_codes, is_krill, is_turbo, plain_amount, series_name, split_buy_in
-from railbird.operators.site import broadcast_if_small
 from railbird.schemas import CHIPS
 from railbird.sources.packets import packet_rows
 
@@ -72,7 +71,7 @@ def assemble(packets: DataFrame, rakeless: DataFrame, only_rakeless: bool = Fals
     replaced by its alias. Hands still open at the end give no row.
     """
     lines = history_lines(packets)
-    aliases = broadcast_if_small(rakeless.select(F.col("table_name").alias("table"), "alias"))
+    aliases = rakeless.select(F.col("table_name").alias("table"), "alias")
     lines = lines.join(aliases, "table", "inner" if only_rakeless else "left")
     lines = lines.withColumn("_start", F.when(F.col("line").startswith(HAND_START), F.col("seq")))
     lines = carry_forward(lines, ["table"], ["seq"], "_start", "first_seq").where(F.col("first_seq").isNotNull())
@@ -122,14 +121,18 @@ def write_hand_files(packets: DataFrame, hands: DataFrame, root: str) -> None:
     timed = first_line_times(packets, hands).select(
         F.to_date("received_at").cast("string").alias("date"),
         export_file_name(F.col("table")).alias("file_name"),
-        F.concat("text", F.lit("\n")).alias("value"))
-    timed.write.mode("append").partitionBy("date", "file_name").text(root)
+        "first_seq", F.concat("text", F.lit("\n")).alias("value"))
+    (timed.repartition("date", "file_name").sortWithinPartitions("date", "file_name", "first_seq").drop("first_seq")
+     .write.mode("append").partitionBy("date", "file_name").text(root))
 
 
 # ---------------------------------------------------------------------------
 # Chat, logins, tables, server time, stalls
 # ---------------------------------------------------------------------------
 
+CHAT_SCHEMA = "seq long, received_at timestamp, player string, text string, color string, date date"
+
+
 def chat_log(packets: DataFrame) -> DataFrame:
     f = F.col("fields")
     return (packets.where(F.col("command") == "LobbyChat")
@@ -163,12 +166,6 @@ def active_tables(packets: DataFrame) -> DataFrame:
             .select("table", "seq", F.when(F.col("active"), F.lit("open")).otherwise(F.lit("close")).alias("event")))
 
 
-def current_tables(events: DataFrame) -> DataFrame:
-    """The set of tables whose last event is an open."""
-    last = events.groupBy("table").agg(F.max(F.struct("seq", "event")).alias("last"))
-    return last.where(F.col("last.event") == "open").select("table", F.col("last.seq").alias("since_seq"))
-
-
 def estimate_server_offset(packets: DataFrame) -> Column:
     """Median of (hand header time - capture time) over history header lines, in seconds."""
     headers = history_lines(packets).where(F.col("line").startswith(HAND_START))
@@ -195,6 +192,25 @@ FEED_OF_COMMAND = {"History": "ring", "TournamentLobby": "tournament", "PlayerIn
                    "TableInfo": "tournament"}
 
 
+def feed_coverage(packets: DataFrame, as_of="2024-07-01 00:00:00") -> DataFrame:
+    """For each ring table the share of hours with play, from the feed's first hour up to ``as_of``; worst first."""
+    hour = F.date_trunc("hour", "received_at")
+    end = F.date_trunc("hour", F.lit(as_of).cast("timestamp"))
+    packets = packets.where(F.col("received_at") < end)
+    fields = F.col("fields")
+    played = packets.where(F.col("command") == "History").select(
+        fields["Table"].alias("table"), F.when(fields["Text"].isNotNull(), hour).alias("hour"))
+    listed = packet_rows(packets.where(F.col("command") == "RingGameLobby")).select(
+        F.col("item")["ID"].alias("table"), F.lit(None).cast("timestamp").alias("hour"))
+    start = packets.agg(F.min(hour)).first()[0]
+    hours = ((F.unix_seconds(end) - F.unix_seconds(F.lit(start).cast("timestamp"))) / 3600).cast("long")
+    tables = (played.union(listed).where(F.col("table").isNotNull()).groupBy("table")
+              .agg(F.count_distinct("hour").alias("covered_hours"))
+              .select("table", hours.alias("hours"), "covered_hours", (100 * F.col("covered_hours") / hours).alias("coverage_pct")))
+    # One row per table of the site, so one window over all of them stays small.
+    return tables.withColumn("place", F.row_number().over(Window.orderBy("coverage_pct", "table")).cast("int"))
+
+
 def feed_stalls(raw_packets: DataFrame, gap_seconds: int = 120, bucket: str = "minute") -> DataFrame:
     """Intervals longer than ``gap_seconds`` in which a feed produced nothing.
 
@@ -238,7 +254,7 @@ def info_lines(packets: DataFrame) -> DataFrame:
                                        & (F.col("fields")["Type"] == "T")))
              .select("seq", "idx", F.col("item")["Line"].alias("line")).where(F.col("line").isNotNull()))
     name_at = F.when(F.col("line").startswith("Tournament name:"),
-                     F.struct("seq", "idx", F.trim(F.substring_index("line", ":", -1)).alias("n")))
+                     F.struct("seq", "idx", F.regexp_extract("line", r"(?s)^Tournament name: ?(.*)$", 1).alias("n")))
     items = items.withColumn("_name", name_at)
     marked = carry_forward(items, [], ["seq", "idx"], "_name", "_owner")
     return marked.select(F.col("_owner.n").alias("name"), "seq", "idx", "line").where(F.col("name").isNotNull())

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railbird.functions.columns import settle
-from railbird.schemas import CHIPS, FLAGS, HAND_COLUMNS
+from railbird.operators.ring import hud_rates
+from railbird.schemas import CHIPS, FLAGS, HAND_COLUMNS, HOURLY_SUMS
 
 PLAYER = r"[A-Za-z0-9_-]+"
 
@@ -273,6 +274,41 @@ def quarantine(parsed: DataFrame) -> DataFrame:
             .select("path", "record_no", "hand_id", "reason", "text"))
 
 
+# The rule behind each rejection, as counted in reports.
+RULES = {"bad_header": "header", "no_buy_in": "game", "unknown_table": "table", "no_seats": "seats", "no_dealer": "dealer",
+         "no_small_blind": "blinds", "no_big_blind": "blinds", "no_hole_cards": "hole_cards", "no_rake": "rake",
+         "no_winner": "winner", "turn_without_flop": "streets", "river_without_turn": "streets",
+         "showdown_without_river": "streets", "unseated_actor": "unseated"}
+
+
+def rejects_by_reason(parsed: DataFrame) -> DataFrame:
+    """Rejected records per capture date (the file's folder) and broken rule, with all records of the date.
+
+    A folder that isn't named by a date counts under a null date.
+    """
+    folder = F.regexp_extract("path", r"(?:^|/)(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
+    rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])[F.col("reason")]
+    counts = parsed.groupBy(F.try_to_timestamp(folder, F.lit("yyyy-MM-dd")).cast("date").alias("capture_date"),
+                            rule.alias("reason")).agg(F.count("*").alias("rejects"))
+    of_date = F.sum("rejects").over(Window.partitionBy("capture_date"))
+    return counts.withColumn("date_records", of_date).where(F.col("reason").isNotNull())
+
+
+def position_results(hands: DataFrame) -> DataFrame:
+    """Per player, number of seats and position (0 is the dealer, then by rising seat): hands, net and style rates."""
+    occupied = F.array_sort(F.transform("seats", lambda s: s["seat"]))
+    own = player_hands(hands).join(hands.select("hand_id", "dealer_seat", occupied.alias("occupied")), "hand_id")
+    players = F.size("occupied")
+    place = F.pmod(F.array_position("occupied", F.col("seat")) - F.array_position("occupied", F.col("dealer_seat")), players)
+    in_blinds = F.when(F.col("big_blind") == 0, 0.0).otherwise(F.col("net").cast("double") / F.col("big_blind").cast("double"))
+    sums = (own.groupBy("player", players.cast("int").alias("players"), place.cast("int").alias("position"))
+            .agg(F.count("*").alias("hands"), F.sum("net").cast(CHIPS).alias("net"), F.sum(in_blinds).alias("blinds"),
+                 *[F.sum(c).cast("long").alias(c) for c in HOURLY_SUMS]))
+    return (hud_rates(sums, "players", "position", "blinds")
+            .select("player", "players", "position", "hands", "net", (100 * F.col("blinds") / F.col("hands")).alias("bb_per_100"),
+                    "vpip", "pfr"))
+
+
 def accepted_hands(parsed: DataFrame) -> DataFrame:
     """Usable hands, one per hand id: the record of the smallest path, then the earliest.
 

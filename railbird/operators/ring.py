@@ -44,10 +44,19 @@ def fact_rows(facts: DataFrame) -> DataFrame:
     """Per-hand facts shaped as rollup rows (one hand each), keeping ``played_at``
     so that time predicates still reach the scan."""
     return facts.select(
-        hour_of("played_at").alias("hour"), "played_at", "player", *STAKE_COLUMNS,
+        "hand_id", hour_of("played_at").alias("hour"), "played_at", "player", *STAKE_COLUMNS,
         F.lit(1).cast("bigint").alias("num_hands"), "net", *HOURLY_SUMS)
 
 
+def counted_once(rows: DataFrame) -> DataFrame:
+    """Rows of per-hand facts without repeats; rollup rows as they are.
+
+    Reports call this after their filters: repeats are equal in every column,
+    so the answer is the same, and the filters reach the scan.
+    """
+    return distinct_facts(rows) if "hand_id" in rows.columns else rows
+
+
 def hourly_summary(facts: DataFrame) -> DataFrame:
     """One row per UTC hour, player (case kept) and stake with the hand count and sums.
     ``wd`` is not carried."""
@@ -59,15 +68,6 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
             .select(*HOURLY_COLUMNS))
 
 
-def resum_hourly(rows: DataFrame) -> DataFrame:
-    """Re-aggregate rollup rows (e.g. the union of partial rollups) by the rollup key."""
-    return (rows.groupBy(*HOURLY_KEY)
-            .agg(F.sum("num_hands").cast("bigint").alias("num_hands"),
-                 F.sum("net").cast(CHIPS).alias("net"),
-                 *[F.sum(c).cast("bigint").alias(c) for c in HOURLY_SUMS])
-            .select(*HOURLY_COLUMNS))
-
-
 # ---------------------------------------------------------------------------
 # Predicates
 # ---------------------------------------------------------------------------
@@ -123,12 +123,16 @@ def filter_since(rows: DataFrame, boundary: dt.datetime, hour_col: str = "hour")
 
 
 def parse_player_list(players) -> list[str]:
-    """Trim, drop empties and keep the first ten names of a list or comma string."""
-    if players is None:
-        return []
-    items = players.split(",") if isinstance(players, str) else list(players)
-    items = [i.strip() for i in items if i is not None and i.strip()]
-    return items[:MAX_LISTED_PLAYERS]
+    """The trimmed, non-empty names of a list or comma string; an error if there are more than ten."""
+    names = listed_names(players)
+    if len(names) > MAX_LISTED_PLAYERS:
+        raise ValueError(f"at most {MAX_LISTED_PLAYERS} players can be listed, not {len(names)}")
+    return names
+
+
+def listed_names(players) -> list[str]:
+    items = players.split(",") if isinstance(players, str) else list(players or [])
+    return [i.strip() for i in items if i is not None and i.strip()]
 
 
 def filter_players(rows: DataFrame, players, col: str = "player") -> DataFrame:
@@ -154,13 +158,13 @@ def hud_sums(rows: DataFrame) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in HOURLY_SUMS])
 
 
-def hud_rates(sums: DataFrame) -> DataFrame:
+def hud_rates(sums: DataFrame, *keep: str) -> DataFrame:
     """The HUD measures from per-player sums: ratios of sums, never means of ratios."""
     c = F.col
     pf3b_resp = c("f_pf3b") + c("c_pf3b") + c("r_pf3b")
     cbet_resp = c("f_cbet") + c("c_cbet") + c("r_cbet")
     return sums.select(
-        "player", "hands", "net",
+        "player", *keep, "hands", "net",
         _ratio(c("vpip"), c("op_vpip")).alias("vpip"),
         _ratio(c("pfr") + c("pf3b") + c("r_pf3b"),
                c("op_pfr") + c("op_pf3b") + pf3b_resp).alias("pfr"),
@@ -185,7 +189,7 @@ def hud(rows: DataFrame, start=None, end=None, min_bb=None, max_bb=None,
     rows = filter_ring(rows, min_bb, max_bb, limit_type, game_type, seat_type)
     if players is not None:
         rows = filter_players(rows, players)
-    return hud_rates(hud_sums(rows))
+    return hud_rates(hud_sums(counted_once(rows)))
 
 
 def recent_hud(rows: DataFrame, period: str = "week", as_of="2024-07-01", n: int = 100,
@@ -199,7 +203,7 @@ def recent_hud(rows: DataFrame, period: str = "week", as_of="2024-07-01", n: int
             rows = rows.where(F.col(name).isin(list(values)))
     if big_blinds is not None:
         rows = rows.where(F.col("big_blind").isin([F.lit(b).cast(CHIPS) for b in big_blinds]))
-    return hud_rates(hud_sums(rows)).orderBy("player").limit(n)
+    return hud_rates(hud_sums(counted_once(rows))).orderBy("player").limit(n)
 
 
 def select_hud_stats(hud_df: DataFrame, stats=None) -> DataFrame:
@@ -302,7 +306,7 @@ def ring_leaderboard(rows: DataFrame, as_of="2024-07-01", k: int = 20, min_bb=No
     and year. One scan computes the four periods' sums together."""
     rows = filter_ring(rows, min_bb, max_bb, limit_type, game_type, seat_type)
     bounds = {p: period_start(p, as_of) for p in PERIODS}
-    rows = filter_since(rows, bounds["year"])
+    rows = counted_once(filter_since(rows, bounds["year"]))
     aggs = []
     for p in PERIODS:
         inside = F.col("hour") > ts_literal(bounds[p])
@@ -327,13 +331,28 @@ def stake_labels(facts: DataFrame) -> DataFrame:
             .withColumn("stake", stake_label()))
 
 
-def flags_within_opportunity(facts: DataFrame) -> DataFrame:
-    """Rows breaking a law of the flags (a flag above its opportunity, wsd above
-    wtsd); empty for consistent facts."""
-    pairs = [("vpip", "op_vpip"), ("pfr", "op_pfr"), ("pf3b", "op_pf3b"), ("cbet", "op_cbet"),
-             ("wsd", "wtsd")]
-    bad = F.lit(False)
-    for flag, op in pairs:
-        bad |= F.col(flag) > F.col(op)
-    return facts.where(bad)
+def player_sessions(facts: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Each player's play split where a hand comes more than the gap after the one before."""
+    by_time = Window.partitionBy("player").orderBy("played_at", "hand_id")
+    pause = F.unix_micros("played_at") - F.unix_micros(F.lag("played_at").over(by_time))
+    opened = F.coalesce((pause > int(gap_minutes * 60_000_000)).cast("int"), F.lit(0))
+    in_blinds = F.when(F.col("big_blind") == 0, 0.0).otherwise(F.col("net").cast("double") / F.col("big_blind").cast("double"))
+    return (facts.withColumn("opened", opened).withColumn("session", F.sum("opened").over(by_time))
+            .groupBy("player", "session")
+            .agg(F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"), F.count("*").alias("hands"),
+                 F.sum("net").cast(CHIPS).alias("net"), F.sum(in_blinds).alias("net_bb"))
+            .drop("session"))
 
+
+def head_to_head(facts: DataFrame) -> DataFrame:
+    """For every two players who shared a hand: hands, contested hands and what each won in those.
+
+    A hand seats at most ten players, so pairing them within each hand grows with the hands.
+    """
+    seats = facts.select("hand_id", "player", (F.col("vpip") == 1).alias("played"), "net")
+    side = lambda name: seats.select("hand_id", *[F.col(c).alias(f"{c}_{name}") for c in ("player", "played", "net")])
+    contested = F.col("played_a") & F.col("played_b")
+    won = lambda net: F.sum(F.when(contested, F.col(net)).otherwise(F.lit(0).cast(CHIPS))).cast(CHIPS).alias(net)
+    return (side("a").join(side("b"), "hand_id").where(F.col("player_a") < F.col("player_b"))
+            .groupBy("player_a", "player_b")
+            .agg(F.count("*").alias("hands"), F.count_if(contested).alias("contested"), won("net_a"), won("net_b")))

@@ -12,16 +12,6 @@ from railbird.operators import ring as R
 from railbird.operators import tournaments as T
 from railbird.schemas import CHIPS
 
-# Lookups at most this many rows are broadcast; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only after checking that its size is bounded."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def player_dimension(*name_sources: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Every distinct exact player name, each with the hex MD5 of its UTF-8 bytes as a
     stable id. With ``existing``, only unseen names are added and old ids stay."""
@@ -43,7 +33,7 @@ def find_players(names, *name_sources: DataFrame) -> DataFrame:
     Items are trimmed, empties dropped and only the first ten kept; an item with
     characters other than ASCII letters, digits, '_' and '-' is invalid.
     """
-    items = [i for i in R.parse_player_list(names) if i and all(
+    items = [i for i in R.listed_names(names)[:R.MAX_LISTED_PLAYERS] if all(
         c.isascii() and (c.isalnum() or c in "_-") for c in i)]
     stored = None
     for src in name_sources:
@@ -62,7 +52,7 @@ def find_players(names, *name_sources: DataFrame) -> DataFrame:
 def attach_labels(rollup: DataFrame, code_labels: DataFrame) -> DataFrame:
     """Labels for the limit, game and seat codes of each rollup row; a missing code
     gives a null label and rows are never dropped or repeated."""
-    labels = broadcast_if_small(code_labels.dropDuplicates(["domain", "code"]))
+    labels = code_labels.dropDuplicates(["domain", "code"])
     out = rollup
     for domain, col, name in (("limit", "limit_type", "limit_label"),
                               ("game", "game_type", "game_label"),

@@ -46,7 +46,7 @@ def parse_result_blocks(records: DataFrame) -> DataFrame:
     items = F.regexp_extract_all(field(15), F.lit(ITEM), 0)
     parsed = records.select(
         "path", "record_no", "text",
-        F.col("text").rlike(RESULT_BLOCK).alias("matched"),
+        F.col("text").rlike(RESULT_BLOCK).alias("matched"), (F.regexp_replace(field(15), ITEM, "") == "").alias("whole"),
         field(1).alias("name"), field(2).alias("series"),
         F.try_to_timestamp(field(3), F.lit("yyyy-MM-dd HH:mm")).alias("ended_at"),
         field(4).try_cast("int").alias("seats"),
@@ -59,7 +59,8 @@ def parse_result_blocks(records: DataFrame) -> DataFrame:
             F.regexp_extract(it, ITEM, 2).try_cast("int").alias("rank"),
             F.regexp_extract(it, ITEM, 3).try_cast(CHIPS).alias("prize"))).alias("finishers"),
     )
-    ok = (F.col("matched") & F.col("ended_at").isNotNull() & (F.size("finishers") > 0)
+    # The list is items from end to end; anything between them makes the block unusable.
+    ok = (F.col("matched") & F.col("whole") & F.col("ended_at").isNotNull() & (F.size("finishers") > 0)
           & F.col("buy_in").isNotNull())
     return parsed.withColumn("ok", ok)
 
@@ -330,12 +331,14 @@ PARTICIPANT_MODES = {"all": with_all, "any": with_any, "none": with_none, "not_a
 def search_tournaments(entries: DataFrame, start=None, end=None, players=None, mode: str = "any",
                        **filters) -> DataFrame:
     """Tournaments by time, type and participants, each with its full standings."""
-    chosen = filter_ended_between(filter_tournaments(entries, **filters), start, end)
-    if players is not None and parse_player_list(players):
-        if mode not in PARTICIPANT_MODES:
-            raise ValueError(f"unknown mode {mode!r}; expected one of {sorted(PARTICIPANT_MODES)}")
-        keys = PARTICIPANT_MODES[mode](chosen, players)
-        chosen = chosen.join(keys, ["name", "ended_at"], "left_semi")
+    if mode not in PARTICIPANT_MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {sorted(PARTICIPANT_MODES)}")
+    in_time = filter_ended_between(entries, start, end)
+    chosen = in_time
+    if filters:
+        chosen = chosen.join(_keys(filter_tournaments(in_time, **filters)), ["name", "ended_at"], "left_semi")
+    if players is not None:
+        chosen = chosen.join(PARTICIPANT_MODES[mode](in_time, players), ["name", "ended_at"], "left_semi")
     standing = F.struct(F.col("rank").alias("rank"), F.col("player").alias("player"),
                         F.coalesce("prize", F.lit(0).cast(CHIPS)).alias("prize"),
                         F.col("net").alias("net"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbird.operators import feed as FD
-from railbird.schemas import read_table
+from railbird.schemas import read_table, stream_path
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import packets as P
 from railbird.streaming import capture as SC
@@ -57,7 +57,7 @@ def chat_log(spark, tables_dir):
     shared_dir(spark)
     sink = fresh_dir(spark, "chat")
     FD.chat_log(packets(spark, tables_dir)).write.mode("append").partitionBy("date").parquet(sink)
-    return spark.read.parquet(sink).select("seq", "received_at", F.col("date").cast("date"),
+    return spark.read.schema(FD.CHAT_SCHEMA).parquet(sink).select("seq", "received_at", F.col("date").cast("date"),
                                            "player", "text", "color")
 
 
@@ -92,10 +92,6 @@ def dedupe_finishes(spark, tables_dir):
         "name", "finish_seq", "received_at")
 
 
-def _kept(spark, tables_dir):
-    return FD.dedupe_finishes(FD.finished_tournaments(tournament_packets(spark, tables_dir)))
-
-
 def capture_tournament_finishes(spark, tables_dir):
     """One row per finisher of each kept finish, with prizes; result blocks are
     also written as daily files."""
@@ -131,6 +127,10 @@ def feed_stalls(spark, tables_dir, gap_seconds: int = 120):
     return FD.feed_stalls(raw_packets(spark, tables_dir), gap_seconds)
 
 
+def feed_coverage(spark, tables_dir, as_of="2024-07-01 00:00:00"):
+    return FD.feed_coverage(packets(spark, tables_dir), as_of)
+
+
 def server_time(spark, tables_dir, offset_seconds=None):
     return FD.server_time(packets(spark, tables_dir), offset_seconds)
 
@@ -141,6 +141,6 @@ def capture_ring_hands(spark, tables_dir):
     checkpoint under the shared folder."""
     shared_dir(spark)
     run = fresh_dir(spark, "capture")
-    SC.run_capture(spark, tables_dir, rakeless(spark, tables_dir), f"{run}/hands", f"{run}/checkpoint",
-                   glob="feed_packets.parquet")
+    SC.run_capture(spark, stream_path(tables_dir, "feed_packets"), rakeless(spark, tables_dir), f"{run}/hands",
+                   f"{run}/checkpoint")
     return spark.read.schema(SC.HAND_SCHEMA).parquet(f"{run}/hands")

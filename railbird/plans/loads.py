@@ -16,7 +16,7 @@ from railbird.operators import hands as H
 from railbird.operators import ring as R
 from railbird.operators import tournaments as T
 from railbird.plans import warehouse as W
-from railbird.schemas import FACT_COLUMNS, HOURLY_COLUMNS, read_table
+from railbird.schemas import FACT_COLUMNS, HOURLY_COLUMNS, read_table, stream_path
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import archive as A
 from railbird.sources import manifest as M
@@ -25,9 +25,6 @@ from railbird.streaming import load as SL
 # Facts played before this instant form the "already loaded" part of the merge example.
 MERGE_SPLIT = "2024-04-01 00:00:00"
 
-LOAD_COLUMNS = FACT_COLUMNS
-
-
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "archive_files")
@@ -55,8 +52,22 @@ def split_records(spark, tables_dir):
     return records(spark, tables_dir)
 
 
-def validate_hands(spark, tables_dir):
-    return H.validate_hands(parsed(spark, tables_dir))
+def validate_hands(spark, tables_dir, warehouse: str | None = None):
+    """The verdict on every ring record; rejected ones are written to the quarantine table."""
+    root = warehouse_root(spark, warehouse)
+    load = W.ring_load(records(spark, tables_dir))
+    W.write_table(H.quarantine(load.parsed), W.table(root, "quarantine"))
+    return H.validate_hands(load.parsed)
+
+
+def hand_rejects_by_reason(spark, tables_dir):
+    """Rejected ring records per capture date and reason, beside all records of the date."""
+    return H.rejects_by_reason(parsed(spark, tables_dir))
+
+
+def position_results(spark, tables_dir):
+    """Net, win rate and preflop style of each player by seats from the dealer button."""
+    return H.position_results(hands(spark, tables_dir))
 
 
 def hand_headers(spark, tables_dir):
@@ -132,25 +143,30 @@ def tournament_results(spark, tables_dir):
     return T.tournament_results(recs).drop("path", "record_no")
 
 
+def warehouse_root(spark: SparkSession, warehouse: str | None) -> str:
+    """The given warehouse folder, or a fresh one in the session's shared folder."""
+    use_utc(spark)
+    shared_dir(spark)
+    return warehouse or fresh_dir(spark, "warehouse")
+
+
 # --- loads -------------------------------------------------------------------------
 
-def load_ring_archive(spark, tables_dir):
+def load_ring_archive(spark, tables_dir, warehouse: str | None = None):
     """Load every ring hand of the archive: write hands, player_hands, players and
     quarantine, build the hourly rollup from the written facts, return the facts."""
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
+    root = warehouse_root(spark, warehouse)
     load = W.ring_load(records(spark, tables_dir))
     W.write_ring_tables(spark, load, root)
     W.write_players(spark, root, W.read(spark, root, "player_hands"))
     W.build_hourly(spark, root)
-    return W.read(spark, root, "player_hands").select(*LOAD_COLUMNS)
+    return W.read(spark, root, "player_hands").select(*FACT_COLUMNS)
 
 
-def load_tournament_archive(spark, tables_dir):
+def load_tournament_archive(spark, tables_dir, warehouse: str | None = None):
     """Load every tournament result file: write entries, quarantine bad blocks and
     add unseen players; return the entries."""
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
+    root = warehouse_root(spark, warehouse)
     entries, rejected = W.tournament_load(records(spark, tables_dir))
     W.write_table(entries, W.table(root, "entries"))
     W.write_table(rejected, W.table(root, "tourney_quarantine"))
@@ -161,10 +177,9 @@ def load_tournament_archive(spark, tables_dir):
         "gtd", "krill", "turbo", "itm")
 
 
-def rebuild_warehouse(spark, tables_dir):
+def rebuild_warehouse(spark, tables_dir, warehouse: str | None = None):
     """Full reload of every table; returns the hourly rollup."""
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
+    root = warehouse_root(spark, warehouse)
     return W.rebuild(spark, archive(spark, tables_dir), root,
                      read_table(spark, tables_dir, "load_manifest"))
 
@@ -174,8 +189,12 @@ def detect_archive_changes(spark, tables_dir):
     return changes.select("path", "status", "text", "size")
 
 
-def update_manifest(spark, tables_dir):
-    return M.update_manifest(archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest"))
+def update_manifest(spark, tables_dir, warehouse: str | None = None):
+    """The manifest after a pass, as written to the warehouse; loads write theirs once their facts are stored."""
+    root = warehouse_root(spark, warehouse)
+    W.write_table(M.update_manifest(archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest")),
+                  W.table(root, "manifest"))
+    return W.read(spark, root, "manifest")
 
 
 def split_loaded_and_new(changes: DataFrame) -> DataFrame:
@@ -184,7 +203,8 @@ def split_loaded_and_new(changes: DataFrame) -> DataFrame:
     block of the read prefix is old only if the whole file has the same block at
     that position."""
     content = F.col("content")
-    prefix = F.decode(F.substring(M.content_bytes(), F.lit(1), F.col("loaded_pos").cast("int")), "UTF-8")
+    cut = M.character_cut(M.content_bytes(), F.col("loaded_pos"))
+    prefix = F.decode(F.substring(M.content_bytes(), F.lit(1), cut.cast("int")), "UTF-8")
     full = A.blocks(content)
     head = A.blocks(prefix)
     n_head = F.size(head)
@@ -200,34 +220,30 @@ def split_loaded_and_new(changes: DataFrame) -> DataFrame:
     return recs.withColumn("loaded", F.col("block_no") < F.col("old_blocks")).drop("old_blocks")
 
 
-def incremental_facts(records_marked: DataFrame, known_hand_ids: DataFrame | None = None) -> DataFrame:
-    """Facts of hands accepted in the new text whose id is not already loaded.
+def hands_of(marked: DataFrame) -> DataFrame:
+    return H.player_hands(W.ring_load(marked).hands).select(*FACT_COLUMNS)
 
-    ``known_hand_ids`` (a warehouse's hands table) is used when given; otherwise
-    the already loaded text is parsed to find them.
-    """
-    new = records_marked.where(~F.col("loaded"))
-    fresh = W.ring_load(new).hands
-    if known_hand_ids is None:
-        old = records_marked.where(F.col("loaded"))
-        known_hand_ids = W.ring_load(old).parsed.where(F.col("reason").isNull()).select("hand_id")
-    fresh = fresh.join(known_hand_ids.select("hand_id").distinct(), "hand_id", "left_anti")
-    return H.player_hands(fresh).select(*LOAD_COLUMNS)
 
-
-def incremental_ring_load(spark, tables_dir):
+def incremental_ring_load(spark, tables_dir, warehouse: str | None = None):
     """One incremental pass: load the hands that arrived since the manifest, append
     their facts, refresh the touched hours, write the manifest last; returns the
-    facts this pass added."""
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
+    facts this pass added.
+
+    A given warehouse with facts is added to, and its own manifest says what it
+    has read. Otherwise the text that the input manifest vouches for is loaded
+    first, so that the warehouse ends equal to a rebuild.
+    """
+    root = warehouse_root(spark, warehouse)
     arch = archive(spark, tables_dir)
-    manifest = read_table(spark, tables_dir, "load_manifest")
-    marked = split_loaded_and_new(M.detect_changes(arch, manifest)).checkpoint(eager=True)
-    added = incremental_facts(marked)
-    W.merge_batch(spark, root, added)
+    lasting = W.exists(spark, root, "player_hands") and W.exists(spark, root, "manifest")
+    manifest = W.read(spark, root, "manifest").checkpoint() if lasting else read_table(spark, tables_dir, "load_manifest")
+    marked = split_loaded_and_new(M.detect_changes(arch, manifest)).checkpoint()
+    if not lasting:
+        W.merge_batch(spark, root, hands_of(marked.where("loaded")))
+    known = W.read(spark, root, "player_hands").select("hand_id").distinct()
+    added = W.merge_batch(spark, root, hands_of(marked.where("not loaded")).join(known, "hand_id", "left_anti"))
     W.write_table(M.update_manifest(arch, manifest), W.table(root, "manifest"))
-    return W.read(spark, root, "player_hands").select(*LOAD_COLUMNS)
+    return added.select(*FACT_COLUMNS)
 
 
 def append_new_facts(spark, tables_dir, stored: DataFrame | None = None):
@@ -264,5 +280,5 @@ def continuous_ring_load(spark, tables_dir):
     use_utc(spark)
     shared_dir(spark)
     run = fresh_dir(spark, "continuous")
-    SL.run_load(spark, tables_dir, f"{run}/warehouse", f"{run}/checkpoint", glob="archive_files.parquet")
+    SL.run_load(spark, stream_path(tables_dir, "archive_files"), f"{run}/warehouse", f"{run}/checkpoint")
     return W.read(spark, f"{run}/warehouse", "hourly").select(*HOURLY_COLUMNS)

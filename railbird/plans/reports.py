@@ -29,6 +29,12 @@ def rollup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.fact_rows(facts(spark, tables_dir))
 
 
+def unfiltered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts with their repeats, for reports that drop these after filtering."""
+    use_utc(spark)
+    return R.fact_rows(read_table(spark, tables_dir, "seat_results"))
+
+
 def tourney_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "tourney_results")
@@ -45,11 +51,11 @@ def hourly_summary(spark, tables_dir):
 
 
 def hud(spark, tables_dir, **params):
-    return R.hud(rollup_rows(spark, tables_dir), **params)
+    return R.hud(unfiltered_rows(spark, tables_dir), **params)
 
 
 def recent_hud(spark, tables_dir, period="year", as_of=AS_OF, n=100, **lists):
-    return R.recent_hud(rollup_rows(spark, tables_dir), period=period, as_of=as_of, n=n, **lists)
+    return R.recent_hud(unfiltered_rows(spark, tables_dir), period=period, as_of=as_of, n=n, **lists)
 
 
 def select_hud_stats(spark, tables_dir, stats=None, **params):
@@ -73,7 +79,15 @@ def ring_curve(spark, tables_dir):
 
 
 def ring_leaderboard(spark, tables_dir, as_of=AS_OF, k=20, **filters):
-    return R.ring_leaderboard(rollup_rows(spark, tables_dir), as_of=as_of, k=k, **filters)
+    return R.ring_leaderboard(unfiltered_rows(spark, tables_dir), as_of=as_of, k=k, **filters)
+
+
+def player_sessions(spark, tables_dir, gap_minutes: float = 30):
+    return R.player_sessions(facts(spark, tables_dir), gap_minutes)
+
+
+def head_to_head(spark, tables_dir):
+    return R.head_to_head(facts(spark, tables_dir))
 
 
 def stake_labels(spark, tables_dir):
@@ -168,8 +182,7 @@ def recent_tournaments(spark, tables_dir, k=10):
 SAMPLE_PLAYERS = "rivermoth, LOFALIX0"
 
 
-def search_tournaments(spark, tables_dir, start="2024-01-01 00:00", end="2024-06-30 23:59",
-                       players=SAMPLE_PLAYERS, mode="any", **filters):
+def search_tournaments(spark, tables_dir, start=None, end=None, players=None, mode="any", **filters):
     return T.search_tournaments(entries(spark, tables_dir), start, end, players, mode, **filters)
 
 

@@ -38,10 +38,27 @@ HOURLY_SUMS = ["wtsd", "wsd"] + FLAGS
 HOURLY_COLUMNS = HOURLY_KEY + ["num_hands", "net"] + HOURLY_SUMS
 
 
+FACT_SCHEMA = ("hand_id long, played_at timestamp, small_blind decimal(18,2), big_blind decimal(18,2), limit_type string, "
+               "game_type string, seat_type string, player string, seat int, net decimal(18,2), "
+               + ", ".join(f"{c} int" for c in SHOWDOWN + FLAGS))
+HOURLY_SCHEMA = ("hour timestamp, player string, small_blind decimal(18,2), big_blind decimal(18,2), limit_type string, "
+                 "game_type string, seat_type string, num_hands long, net decimal(18,2), "
+                 + ", ".join(f"{c} long" for c in HOURLY_SUMS))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path from which a stream reads a table, be it one file or a folder of part files.
+
+    A file stream lists folders; the pattern matches just this one name and
+    stands for both.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the warehouse input tables stored as ``<dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))

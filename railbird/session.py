@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only when the session names none, as in local runs and tests, a fresh
-    local folder is created and registered as the checkpoint folder.
+    folder on Hadoop's default file system becomes the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,7 +54,9 @@ def shared_dir(spark: SparkSession) -> str:
         if not current:
             current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
-            current = tempfile.mkdtemp(prefix="railbird-")
+            hadoop = sc._jvm.org.apache.hadoop.fs
+            path = hadoop.Path(f"/tmp/railbird-{uuid.uuid4().hex[:12]}")
+            current = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     return current
@@ -66,12 +66,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -19,9 +19,7 @@ RING_SPAN = r"(?sm)^(Hand #.*?^Rake \([^\n]*)"
 
 def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` (recursively) as one archive row per file."""
-    df = (spark.read.option("wholetext", True)
-          .option("recursiveFileLookup", True)
-          .text(root))
+    df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     return df.select(
         F.url_decode(F.col("_metadata.file_path")).alias("path"),
         F.col("value").alias("content"),
@@ -29,9 +27,15 @@ def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def file_name(path) -> "F.Column":
+    """The last part of a path; of files that this library exported, the name in their ``file_name=`` folder."""
+    exported = F.regexp_extract(path, r"(?:^|/)file_name=([^/]*)/[^/]*$", 1)
+    return F.when(exported != "", F.url_decode(exported)).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
+
+
 def file_kind(path) -> "F.Column":
     """'tournament', 'ring' or 'ignored' from the file name alone (folders play no part)."""
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    name = file_name(path)
     return (F.when(~name.endswith(".txt"), F.lit("ignored"))
             .when(name.rlike(TOURNAMENT_FILE), F.lit("tournament"))
             .otherwise(F.lit("ring")))
@@ -39,10 +43,9 @@ def file_kind(path) -> "F.Column":
 
 def scan_histories(archive: DataFrame) -> DataFrame:
     """Route every archive file to ring, tournament or ignored by its file name."""
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
     return archive.select(
         "path",
-        name.alias("file_name"),
+        file_name(F.col("path")).alias("file_name"),
         file_kind(F.col("path")).alias("kind"),
     )
 

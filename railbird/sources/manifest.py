@@ -16,6 +16,14 @@ def content_bytes(content="content") -> Column:
     return F.encode(c, "UTF-8")
 
 
+def character_cut(content: Column, pos: Column) -> Column:
+    """``pos``, or if that lies inside a multi-byte character of the UTF-8 bytes, the position before it."""
+    def inside(back: int) -> Column:
+        return F.hex(F.substring(content, (pos + 1 - back).cast("int"), F.lit(1))).between("80", "BF")
+    return (F.when(~F.coalesce(inside(0), F.lit(False)), pos).when(~inside(1), pos - 1).when(~inside(2), pos - 2)
+            .otherwise(pos - 3))
+
+
 def detect_changes(archive: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per archive file: status new, unchanged, appended or rewritten, the text not
     yet loaded, and the byte size. Manifest rows of vanished files give nothing."""
@@ -25,7 +33,7 @@ def detect_changes(archive: DataFrame, manifest: DataFrame) -> DataFrame:
     size = F.octet_length("content").cast("bigint")
     digest = F.md5(b)
     prefix = F.substring(b, F.lit(1), F.col("_old_pos").cast("int"))
-    tail = F.decode(F.substring(b, (F.col("_old_pos") + 1).cast("int"), F.lit(2147483647)), "UTF-8")
+    tail = F.decode(F.substring(b, (character_cut(b, F.col("_old_pos")) + 1).cast("int"), F.lit(2147483647)), "UTF-8")
     status = (F.when(F.col("_old_md5").isNull(), F.lit("new"))
               .when(F.col("_old_md5") == digest, F.lit("unchanged"))
               .when((F.col("_old_pos") < size) & (F.col("_old_md5") == F.md5(prefix)), F.lit("appended"))
