@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 MEMO_WORD_CHARS = 64
 ROWS_PER_OUTPUT = 256
 
