@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from railbird.llm.tables import in_small_batches
+
 MEMO_WORDS = 250_000
 MEMO_WORD_CHARS = 64
 ROWS_PER_OUTPUT = 256
@@ -189,4 +191,4 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
                     [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(decoded, pa.string())],
                     names=[*kept, "token_ids", "decoded"])
 
-    return rows.mapInArrow(encode, schema)
+    return in_small_batches(rows).mapInArrow(encode, schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railbird.llm.samples import class_fractions, fraction_of, share_of
+from railbird.llm.tables import in_small_batches
 
 DIMENSIONS = 2048
 CLUSTERS = 4
@@ -93,7 +94,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             batch = batch[batch["text"].map(has_letter)]
             yield pd.DataFrame({"lang": batch["lang"], "vector": [ngram_counts(t).tobytes() for t in batch["text"]]})
 
-    vectors = sample.mapInPandas(vectorise, "lang string, vector binary").checkpoint()
+    vectors = in_small_batches(sample).mapInPandas(vectorise, "lang string, vector binary").checkpoint()
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows = np.zeros(DIMENSIONS), 0
@@ -157,4 +158,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], names=[*names, *new])
 
     added = StructType.fromDDL("lang_pred string, lang_score double, lang_rejected boolean")
-    return kept.mapInArrow(predict, StructType(kept.schema.fields + added.fields))
+    return in_small_batches(kept).mapInArrow(predict, StructType(kept.schema.fields + added.fields))

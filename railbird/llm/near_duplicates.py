@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from railbird.llm.components import connected_components
 from railbird.llm.shingles import random_words, shingle_sets
+from railbird.llm.tables import in_small_batches
 from railbird.session import shared_dir
 
 COORDINATES = 64
@@ -71,7 +72,7 @@ def sign_texts(texts: DataFrame, width: int) -> DataFrame:
                     [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
                      pa.array(postings, pa.list_(pa.int64()))], names=["id", "size", "first", "second", "postings"])
 
-    return texts.mapInArrow(sign, "id long, size long, first long, second long, postings array<long>")
+    return in_small_batches(texts).mapInArrow(sign, "id long, size long, first long, second long, postings array<long>")
 
 
 def full_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -83,7 +84,7 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
                 found = [s.astype(np.int64) for s in shingle_sets(batch.column(1), width)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
 
-    return texts.mapInArrow(build, "id long, shingles array<long>")
+    return in_small_batches(texts).mapInArrow(build, "id long, shingles array<long>")
 
 
 def similar(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railbird.llm.samples import share_of
+from railbird.llm.tables import in_small_batches
 
 FEATURES = 256
 KERNEL_WIDTH = 3.0
@@ -108,7 +109,7 @@ def fit_quality(sample: DataFrame) -> QualityModel:
         for batch in batches:
             yield batch.assign(statistics=[text_statistics(t) for t in batch["text"]]).drop(columns="text")
 
-    rows = sample.mapInPandas(measure, "label double, weight double, fold int, statistics array<double>").checkpoint()
+    rows = in_small_batches(sample).mapInPandas(measure, "label double, weight double, fold int, statistics array<double>").checkpoint()
     moments = (rows.select(F.posexplode("statistics").alias("at", "x")).groupBy("at")
                .agg(F.avg("x").alias("centre"), F.stddev_pop("x").alias("scale")).orderBy("at").collect())
     if not moments:
@@ -175,4 +176,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
                 scores = quality_scores(batch.column(at).to_pylist(), shared.value)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*names, "quality_score"])
 
-    return kept.mapInArrow(score, StructType(kept.schema.fields + StructType.fromDDL("quality_score double").fields))
+    return in_small_batches(kept).mapInArrow(score, StructType(kept.schema.fields + StructType.fromDDL("quality_score double").fields))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railbird.llm.host_trust import url_host
-from railbird.llm.tables import stored
+from railbird.llm.tables import in_small_batches, stored
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 20
@@ -189,7 +189,7 @@ def node_importance(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, paths, texts, kinds)],
                                              names=["host", "path", "content", "presentation"])
 
-    nodes = pages.select("host", "html").mapInArrow(parse, "host string, path string, content string, presentation string")
+    nodes = in_small_batches(pages.select("host", "html")).mapInArrow(parse, "host string, path string, content string, presentation string")
     sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.xxhash64(side).alias("value"))
                                 for side in ("content", "presentation")]))
     counts = (nodes.select("host", "path", sides.alias("seen")).groupBy("host", "path", "seen.side", "seen.value")
@@ -227,5 +227,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                                                  names=["id", "url", "text"])
 
     id_type = own.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(extract, f"id {id_type}, url string, text string")
+    found = in_small_batches(rows).mapInArrow(extract, f"id {id_type}, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

@@ -1,4 +1,4 @@
-"""Small results kept as tables in the shared folder."""
+"""Small results kept as tables in the shared folder, and texts sent to Python in small batches."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from railbird.session import fresh_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back.
@@ -17,3 +19,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` as they are, for a function that runs in Python.
+
+    Spark counts the rows of a batch, whose texts may be of any length. This
+    lets a batch end at 4 MB as well, unless the session has its own limit.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, str(4 << 20))
+    return texts

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railbird.llm.samples import share_of
+from railbird.llm.tables import in_small_batches
 
 VOCABULARY = 600
 LEAST_TEXTS = 3
@@ -97,7 +98,7 @@ def choose_words(sample: DataFrame, label_col: str) -> list[str]:
     good_texts, bad_texts = max(sizes.get(0, 0), 1), max(sizes.get(1, 0), 1)
     rate = (F.col("good") + F.col("bad") + 1) / (good_texts + bad_texts + 2)
     error = F.sqrt(rate * (1 - rate) * (1 / good_texts + 1 / bad_texts))
-    counts = known.mapInArrow(count, "word string, good long, bad long").groupBy("word").agg(
+    counts = in_small_batches(known).mapInArrow(count, "word string, good long, bad long").groupBy("word").agg(
         F.sum("good").alias("good"), F.sum("bad").alias("bad")).where(F.col("good") + F.col("bad") >= LEAST_TEXTS)
     best = counts.orderBy(F.desc(F.abs(F.col("bad") / bad_texts - F.col("good") / good_texts) / error), "word")
     return [row["word"] for row in best.limit(VOCABULARY).collect()]
@@ -191,4 +192,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], names=[*names, *new])
 
     added = StructType.fromDDL(", ".join(f"`{c}` double" for c in new))
-    return kept.mapInArrow(score, StructType(kept.schema.fields + added.fields))
+    return in_small_batches(kept).mapInArrow(score, StructType(kept.schema.fields + added.fields))
