@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from railbird.session import fresh_dir
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SPARK_BATCH_ROWS = "10000"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,10 +25,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_small_batches(texts: DataFrame) -> DataFrame:
     """``texts`` as they are, for a function that runs in Python.
 
-    Spark counts the rows of a batch, whose texts may be of any length. This
-    lets a batch end at 4 MB as well, unless the session has its own limit.
+    Whole texts are long rows, so a batch holds 1,000 of them instead of
+    Spark's 10,000, unless the session has a limit of its own.
     """
     conf = texts.sparkSession.conf
-    if conf.get(BATCH_BYTES, None) is None:
-        conf.set(BATCH_BYTES, str(4 << 20))
+    if conf.get(BATCH_ROWS, SPARK_BATCH_ROWS) == SPARK_BATCH_ROWS:
+        conf.set(BATCH_ROWS, "1000")
     return texts
