@@ -39,8 +39,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most_per
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text``, ``label`` and ``weight`` of about ``most_per_class`` rows of each label value.
 
-    ``weight`` restores the share that each value has among all labels. Texts
-    whose id can't be in the sample are left out before the join.
+    ``weight`` restores the share that each value has among all labels. The
+    bound holds for the chosen labels too, so they are sent to the texts and
+    no text is shuffled.
     """
     fractions = class_fractions(labels, label_col, most_per_class)
     own, fraction = F.col(id_col), fraction_of(F.col(label_col), fractions)
@@ -48,4 +49,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most_per
               .select(own.alias("id"), F.col(label_col).cast("int").alias("label"), (1 / fraction).alias("weight")))
     texts = (docs.where(share_of(own) < max(fractions.values(), default=0.0))
              .select(own.alias("id"), F.col(text_col).alias("text")))
-    return texts.join(chosen, "id")
+    return texts.join(F.broadcast(chosen), "id")
