@@ -6,14 +6,13 @@ Packets arrive interleaved across tables and tournaments and carry an explicit
 * *Carry forward* ("the latest marker at or before this row") is computed in
   two levels, within fixed ``seq`` chunks and then across chunk summaries, so
   one busy table or the global info-line order never lands in one task.
-* Per-tournament finish detection is a small sequential state machine over
-  one tournament name's events; it runs as a grouped pandas function and the
-  streaming capture reuses the same function.
+* A tournament finish is the first complete standings list after each
+  activation of its name, so it is a grouped minimum once every list carries
+  its latest activation. The streaming capture reuses the same function.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ DUPLICATE_FINISH_SECONDS = 30
 HAND_START = "Hand #"
 HAND_END = "Rake ("
 NO_RAKE_LINE = "Rake (0)"
+NAME_LINE = "Tournament name:"
+TOURNAMENT_COMMANDS = ["PlayerInfo", "TableInfo", "TournamentLobby"]
 
 
 def carry_forward(df: DataFrame, part: list[str], order: list[str], value: str, out: str,
@@ -248,12 +249,17 @@ def lobby_activations(packets: DataFrame) -> DataFrame:
             .select(F.col("item")["ID"].alias("name"), "seq", "idx").where(F.col("name").isNotNull()))
 
 
-def info_lines(packets: DataFrame) -> DataFrame:
-    """TableInfo lines with the tournament name of the latest preceding name line."""
+def info_lines(packets: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """TableInfo lines with the tournament name of the latest preceding name line.
+
+    ``earlier`` has lines (seq, idx, line) from before the packets.
+    """
     items = (packet_rows(packets.where((F.col("command") == "TableInfo")
                                        & (F.col("fields")["Type"] == "T")))
              .select("seq", "idx", F.col("item")["Line"].alias("line")).where(F.col("line").isNotNull()))
-    name_at = F.when(F.col("line").startswith("Tournament name:"),
+    if earlier is not None:
+        items = items.unionByName(earlier)
+    name_at = F.when(F.col("line").startswith(NAME_LINE),
                      F.struct("seq", "idx", F.regexp_extract("line", r"(?s)^Tournament name: ?(.*)$", 1).alias("n")))
     items = items.withColumn("_name", name_at)
     marked = carry_forward(items, [], ["seq", "idx"], "_name", "_owner")
@@ -298,94 +304,57 @@ PLACE = r"^Place #(\d+):\s*([0-9.]+)"
 
 
 def prize_lines(lines: DataFrame) -> DataFrame:
+    """The rank and amount of every readable prize line."""
     return (lines.where(F.col("line").rlike(PLACE))
             .select("name", "seq", "idx",
-                    F.regexp_extract("line", PLACE, 1).cast("int").alias("rank"),
-                    F.regexp_extract("line", PLACE, 2).try_cast(CHIPS).alias("amount")))
-
-
-def standings(packets: DataFrame) -> DataFrame:
-    """Tournament standings packets: name, seq, capture time, whether the list is
-    non-empty and all finished, and the (player, rank) list sorted by rank."""
-    st = packets.where((F.col("command") == "PlayerInfo") & (F.col("fields")["Type"] == "T")).select(
-        F.col("fields")["Table"].alias("name"), "seq", "command", "received_at", "fields")
-    items = packet_rows(st, keep=("name", "received_at"))
-    per_packet = items.groupBy("name", "seq", "received_at").agg(
-        F.bool_and(F.coalesce(F.col("item")["Chips"] == "Finished", F.lit(False))).alias("all_finished"),
-        F.array_sort(F.filter(F.collect_list(F.struct(
-            F.col("item")["Rank"].try_cast("int").alias("rank"),
-            F.col("item")["Player"].alias("player"))), lambda p: p["player"].isNotNull())).alias("ranked"))
-    players = F.transform("ranked", lambda p: F.struct(p["player"].alias("player"), p["rank"].alias("rank")))
-    # A standings packet without any numbered key is an empty list, never finished.
-    empty = st.join(per_packet.select("seq"), "seq", "left_anti").select(
-        "name", "seq", "received_at", F.lit(False).alias("all_finished"),
-        F.array().cast("array<struct<player:string,rank:int>>").alias("players"))
-    return per_packet.select("name", "seq", "received_at", "all_finished",
-                             players.alias("players")).unionByName(empty)
-
-
-EVENT_SCHEMA = ("name string, seq long, idx long, kind string, received_at timestamp, "
-                "all_finished boolean, players array<struct<player:string,rank:int>>, "
-                "rank int, amount decimal(18,2)")
-
-FINISH_SCHEMA = ("name string, finish_seq long, received_at timestamp, finished_at timestamp, "
-                 "players array<struct<player:string,rank:int>>, prizes map<int,decimal(18,2)>")
-
-
-def tournament_events(packets: DataFrame) -> DataFrame:
-    """Activations, prize lines and standings of every tournament name, one schema."""
-    def null(t: str) -> Column:
-        return F.lit(None).cast(t)
-
-    acts = lobby_activations(packets).select(
-        "name", "seq", F.col("idx").cast("long").alias("idx"), F.lit("act").alias("kind"),
-        null("timestamp").alias("received_at"), null("boolean").alias("all_finished"),
-        null("array<struct<player:string,rank:int>>").alias("players"),
-        null("int").alias("rank"), null(CHIPS).alias("amount"))
-    prizes = prize_lines(info_lines(packets)).select(
-        "name", "seq", F.col("idx").cast("long").alias("idx"), F.lit("prize").alias("kind"),
-        null("timestamp").alias("received_at"), null("boolean").alias("all_finished"),
-        null("array<struct<player:string,rank:int>>").alias("players"), "rank", "amount")
-    stands = standings(packets).select(
-        "name", "seq", F.lit(0).cast("long").alias("idx"), F.lit("stand").alias("kind"), "received_at",
-        "all_finished", "players", null("int").alias("rank"), null(CHIPS).alias("amount"))
-    return acts.unionByName(prizes).unionByName(stands).where(F.col("name").isNotNull())
-
-
-def step_finishes(events: pd.DataFrame, tracking: bool, prizes: dict) -> tuple[list[dict], bool, dict]:
-    """Run one tournament name's events (sorted by seq, idx) through the finish rule.
-
-    Tracking starts with an activation; a standings list that is non-empty and
-    all finished, once a prize is known, is a finish and ends tracking.
-    Returns the finishes and the new (tracking, prizes) state.
+                    F.regexp_extract("line", PLACE, 1).try_cast("int").alias("rank"),
+                    F.regexp_extract("line", PLACE, 2).try_cast(CHIPS).alias("amount"))
+            .where(F.col("rank").isNotNull() & F.col("amount").isNotNull()))
+
+
+def complete_standings(packets: DataFrame) -> DataFrame:
+    """Standings packets that list somebody and only finished players: name, seq,
+    capture time and the (player, rank) list sorted by rank."""
+    lists = packets.where((F.col("command") == "PlayerInfo") & (F.col("fields")["Type"] == "T")).select(
+        F.col("fields")["Table"].alias("name"), "seq", "command", "received_at", "fields").where(F.col("name").isNotNull())
+    ranked = F.array_sort(F.filter(F.collect_list(F.struct(
+        F.col("item")["Rank"].try_cast("int").alias("rank"),
+        F.col("item")["Player"].alias("player"))), lambda p: p["player"].isNotNull()))
+    return (packet_rows(lists, keep=("name", "received_at")).groupBy("name", "seq", "received_at")
+            .agg(F.bool_and(F.coalesce(F.col("item")["Chips"] == "Finished", F.lit(False))).alias("all_finished"),
+                 ranked.alias("ranked"))
+            .where("all_finished")
+            .select("name", "seq", "received_at", F.transform("ranked", lambda p: F.struct(
+                p["player"].alias("player"), p["rank"].alias("rank"))).alias("players")))
+
+
+def find_finishes(activations: DataFrame, prizes: DataFrame, complete: DataFrame) -> DataFrame:
+    """The first complete standings after each activation of a name, once a prize of it is known.
+
+    ``prizes`` maps the ranks of the listed players to their prizes as known at the finish.
     """
-    out = []
-    for row in events.itertuples(index=False):
-        if row.kind == "act":
-            tracking = True
-        elif row.kind == "prize":
-            if row.rank is not None and not pd.isna(row.rank) and row.amount is not None:
-                prizes[int(row.rank)] = row.amount
-        elif row.kind == "stand":
-            if tracking and bool(row.all_finished) and prizes:
-                ts = pd.Timestamp(row.received_at)
-                out.append({"name": row.name, "finish_seq": int(row.seq), "received_at": ts,
-                            "finished_at": ts.floor("min"), "players": list(row.players),
-                            "prizes": dict(prizes)})
-                tracking = False
-    return out, tracking, prizes
-
-
-def _finishes_of_name(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["seq", "idx"], kind="stable")
-    rows, _, _ = step_finishes(pdf, False, {})
-    cols = ["name", "finish_seq", "received_at", "finished_at", "players", "prizes"]
-    return pd.DataFrame(rows, columns=cols)
+    known = prizes.groupBy("name").agg(F.min("seq").alias("known_from"))
+    eligible = complete.join(known, "name").where(F.col("seq") > F.col("known_from")).drop("known_from")
+    marks = activations.select("name", "seq", F.col("seq").alias("mark"))
+    activated = carry_forward(eligible.unionByName(marks, allowMissingColumns=True), ["name"], ["seq"], "mark", "activated")
+    finishes = (activated.where(F.col("players").isNotNull() & F.col("activated").isNotNull())
+                .groupBy("name", "activated").agg(F.min_by(F.struct("seq", "received_at", "players"), "seq").alias("f"))
+                .select("name", F.col("f.seq").alias("finish_seq"), "f.received_at",
+                        F.date_trunc("minute", "f.received_at").alias("finished_at"), "f.players"))
+
+    places = finishes.select("name", F.col("finish_seq").alias("seq"),
+                             F.explode(F.array_distinct(F.col("players.rank"))).alias("rank")).where(F.col("rank").isNotNull())
+    amounts = prizes.select("name", "rank", "seq", F.struct("seq", "idx", "amount").alias("mark"))
+    paid = (carry_forward(places.unionByName(amounts, allowMissingColumns=True), ["name", "rank"], ["seq"], "mark", "latest")
+            .where(F.col("mark").isNull() & F.col("latest").isNotNull())
+            .groupBy("name", F.col("seq").alias("finish_seq"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("rank", "latest.amount"))).alias("prizes")))
+    return finishes.join(paid, ["name", "finish_seq"], "left")
 
 
 def finished_tournaments(packets: DataFrame) -> DataFrame:
     """Every finish of every tournament name with its standings and known prizes."""
-    return tournament_events(packets).groupBy("name").applyInPandas(_finishes_of_name, FINISH_SCHEMA)
+    return find_finishes(lobby_activations(packets), prize_lines(info_lines(packets)), complete_standings(packets))
 
 
 def dedupe_finishes(finishes: DataFrame) -> DataFrame:

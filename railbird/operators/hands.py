@@ -309,6 +309,38 @@ def position_results(hands: DataFrame) -> DataFrame:
                     "vpip", "pfr"))
 
 
+RANKS = "AKQJT98765432"
+
+
+def shown_ranges(hands: DataFrame) -> DataFrame:
+    """Hold'em starting hands that each player showed after raising, calling or neither preflop.
+
+    ``share`` is the part that a starting hand has in all that the player
+    showed on that line. Works on the nested hand, so only counts are shuffled.
+    """
+    def of_player(group: Column) -> Column:
+        player = F.get(F.filter("seats", lambda s: s["seat"] == group["seat"]), 0)["player"]
+        def acted(verb: str) -> Column:
+            return F.exists("actions", lambda a: (a["street"] == "preflop") & (a["seat"] == group["seat"]) & (a["verb"] == verb))
+        cards = F.array_sort(F.transform(group["cards"], lambda c: F.struct(
+            F.position(F.substring(c, 1, 1), F.lit(RANKS)).alias("place"), F.substring(c, 2, 1).alias("suit"))))
+        high, low = F.get(cards, 0), F.get(cards, 1)
+        kind = F.when(high["place"] == low["place"], "").when(high["suit"] == low["suit"], "s").otherwise("o")
+        return F.struct(
+            player.alias("player"), F.when(acted("R"), "raise").when(acted("C"), "call").otherwise("none").alias("line"),
+            F.concat(F.substring(F.lit(RANKS), high["place"], F.lit(1)), F.substring(F.lit(RANKS), low["place"], F.lit(1)),
+                     kind).alias("combo"),
+            F.exists("payouts", lambda p: (p["player"] == player) & (p["kind"] != "refund")).alias("won"))
+
+    groups = F.filter("cards", lambda c: (c["kind"] == "shown") & (F.size(c["cards"]) == 2) & c["seat"].isNotNull())
+    shown = (hands.where(F.col("game_type") == "HE")
+             .select(F.inline(F.array_distinct(F.transform(groups, of_player)))))
+    counts = shown.groupBy("player", "line", "combo").agg(
+        F.count("*").alias("shown"), F.count_if("won").alias("won"))
+    of_line = F.sum("shown").over(Window.partitionBy("player", "line"))
+    return counts.withColumn("share", F.col("shown") / of_line)
+
+
 def accepted_hands(parsed: DataFrame) -> DataFrame:
     """Usable hands, one per hand id: the record of the smallest path, then the earliest.
 

@@ -26,9 +26,6 @@ def packets(spark, tables_dir) -> DataFrame:
     return P.read_packets(raw_packets(spark, tables_dir))
 
 
-TOURNAMENT_COMMANDS = ["PlayerInfo", "TableInfo", "TournamentLobby"]
-
-
 def tournament_packets(spark, tables_dir) -> DataFrame:
     """Decoded tournament packets, written once to the shared folder.
 
@@ -37,7 +34,7 @@ def tournament_packets(spark, tables_dir) -> DataFrame:
     branch, and cuts the lineage before the per-tournament state step.
     """
     shared_dir(spark)
-    return packets(spark, tables_dir).where(F.col("command").isin(TOURNAMENT_COMMANDS)).checkpoint(eager=True)
+    return packets(spark, tables_dir).where(F.col("command").isin(FD.TOURNAMENT_COMMANDS)).checkpoint(eager=True)
 
 
 def rakeless(spark, tables_dir) -> DataFrame:

@@ -70,6 +70,11 @@ def position_results(spark, tables_dir):
     return H.position_results(hands(spark, tables_dir))
 
 
+def shown_ranges(spark, tables_dir):
+    """Starting hands that each player showed after raising, calling or neither."""
+    return H.shown_ranges(hands(spark, tables_dir))
+
+
 def hand_headers(spark, tables_dir):
     return H.hand_headers(hands(spark, tables_dir))
 

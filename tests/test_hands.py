@@ -129,3 +129,10 @@ def test_duplicate_hand_counted_once(spark):
     recs = split_records(_archive(spark, {"b.txt": g1 + "\n\n" + g1, "a.txt": g1}))
     hands = H.accepted_hands(H.parse_records(recs)).collect()
     assert len(hands) == 1 and hands[0].path == "a.txt"
+
+
+def test_shown_ranges(parsed):
+    rows = H.shown_ranges(H.accepted_hands(parsed)).collect()
+    assert {tuple(r) for r in rows} == {
+        ("bob", "raise", "AKo", 1, 1, 1.0), ("dee", "raise", "QQ", 1, 0, 1.0),
+        ("cy", "none", "32o", 1, 1, 1.0), ("dee", "call", "55", 1, 1, 1.0)}
