@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +34,7 @@ PREFIX_CHARS = 5
 FOLDS = 3
 RIDGE = 1e-5
 STEPS = 100
+ROWS_PER_BLOCK = 1024
 MOST_PER_LABEL = 5_000
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -61,19 +63,27 @@ def words_of(text: str | None) -> Counter:
 class ToxicityModel(NamedTuple):
     categories: list[str]
     vocabulary: dict[str, int]
-    weights: list[np.ndarray]  # of each category: words, earlier categories, constant
+    weights: list[np.ndarray]  # of each category: words, constant, earlier categories
 
 
 def logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit_logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps with a fixed upper bound of the curvature."""
+def fit_logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, constant: int) -> np.ndarray:
+    """Ridge logistic regression by Newton steps with a fixed upper bound of the curvature.
+
+    Rows of weight 0 take no part, so folds need no copies of ``rows``. The
+    column ``constant`` is penalised less than the others.
+    """
     weights = weights / max(weights.sum(), 1e-12)
-    penalty = RIDGE * np.ones(rows.shape[1])
-    penalty[-1] = RIDGE / 10
-    curvature = np.linalg.inv((rows * weights[:, None]).T @ rows / 4 + np.diag(penalty))
+    penalty = np.full(rows.shape[1], RIDGE)
+    penalty[constant] = RIDGE / 10
+    curvature = np.diag(penalty)
+    for start in range(0, len(rows), ROWS_PER_BLOCK):
+        block = rows[start:start + ROWS_PER_BLOCK]
+        curvature += (block * weights[start:start + ROWS_PER_BLOCK, None]).T @ block / 4
+    curvature = np.linalg.inv(curvature)
     found = before = np.zeros(rows.shape[1])
     for step in range(STEPS):
         ahead = found + step / (step + 3) * (found - before)
@@ -115,9 +125,9 @@ def word_rows(texts: list[str | None], vocabulary: dict[str, int]) -> np.ndarray
     return np.log1p(rows)
 
 
-def extend(rows: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
-    """Word counts, the probabilities of earlier categories and a constant, side by side."""
-    return np.column_stack([rows, *earlier, np.ones(len(rows))]).astype(float)
+def inputs_of(rows: np.ndarray, categories: int) -> np.ndarray:
+    """Word counts, a constant and room for the probabilities of all categories, side by side."""
+    return np.column_stack([rows, np.ones(len(rows)), np.zeros((len(rows), categories))])
 
 
 def fit_toxicity(sample: DataFrame, categories: list[str]) -> ToxicityModel:
@@ -141,34 +151,35 @@ def fit_toxicity(sample: DataFrame, categories: list[str]) -> ToxicityModel:
     labels = [F.col(c).cast("double").alias(n) for c, n in zip(categories, names)]
     fold = F.floor(share_of(F.col("id"), 2) * FOLDS).cast("int").alias("fold")
     layout = ", ".join([*[f"{n} double" for n in names], "weight double, fold int, places array<int>, counts array<float>"])
-    coded = sample.select("text", *labels, "weight", fold).mapInPandas(encode, layout).toPandas()
-    if not coded[names[-1]].notna().any() if len(coded) else True:
+    coded = sample.select("text", *labels, "weight", fold).mapInPandas(encode, layout).toArrow().combine_chunks()
+    column = lambda name: coded[name].to_numpy(zero_copy_only=False)
+    if coded[names[-1]].null_count == len(coded):
         raise ValueError("no labelled text to learn toxicity from")
-    rows = np.zeros((len(coded), len(vocabulary)), dtype=np.float32)
-    for row, places, counts in zip(rows, coded["places"], coded["counts"]):
-        row[np.asarray(places, dtype=int)] = counts
-    weight, folds = coded["weight"].to_numpy(), coded["fold"].to_numpy()
-    earlier: list[np.ndarray] = []
+    inputs = inputs_of(np.zeros((len(coded), len(vocabulary))), len(names))
+    lengths = pc.list_value_length(coded["places"]).to_numpy()
+    inputs[np.repeat(np.arange(len(coded)), lengths), pc.list_flatten(coded["places"]).to_numpy()] = pc.list_flatten(coded["counts"]).to_numpy()
+    weight, folds = column("weight"), column("fold")
+    constant = len(vocabulary)
     models = []
-    for name in names:
-        label = coded[name].to_numpy()
-        known = ~np.isnan(label)
-        inputs = extend(rows, earlier)
-        models.append(fit_logistic(inputs[known], label[known], weight[known]))
-        unseen = np.zeros(len(rows))
+    for at, name in enumerate(names, constant + 1):
+        label = column(name).astype(float)
+        known = np.where(np.isnan(label), 0.0, weight)
+        label = np.nan_to_num(label)
+        seen = inputs[:, :at]  # a view: words, constant and the categories before this one
+        models.append(fit_logistic(seen, label, known, constant))
         for held in range(FOLDS):
-            fit, out = known & (folds != held), folds == held
-            unseen[out] = logistic(inputs[out] @ (fit_logistic(inputs[fit], label[fit], weight[fit]) if fit.any() else models[-1]))
-        earlier.append(unseen)
+            fit, out = np.where(folds == held, 0.0, known), folds == held
+            model = fit_logistic(seen, label, fit, constant) if fit.any() else models[-1]
+            inputs[out, at] = logistic(seen @ model)[out]
     return ToxicityModel(categories, vocabulary, models)
 
 
 def toxicity_scores(texts: list[str | None], model: ToxicityModel) -> list[np.ndarray]:
     """The probability of each category, one array per category."""
-    rows, earlier = word_rows(texts, model.vocabulary), []
+    inputs = inputs_of(word_rows(texts, model.vocabulary), len(model.categories))
     for weights in model.weights:
-        earlier.append(logistic(extend(rows, earlier) @ weights))
-    return earlier
+        inputs[:, len(weights)] = logistic(inputs[:, :len(weights)] @ weights)
+    return list(inputs[:, -len(model.categories):].T.copy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
