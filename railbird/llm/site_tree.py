@@ -6,11 +6,13 @@ on the way down from the body. A node's importance is the entropy of what it
 shows on the host's pages - its texts (content) and the elements inside it
 (presentation) - relative to the highest entropy that so many pages allow: a
 notice that reads the same on every page scores 0, a text that differs from
-page to page scores 1. Branches of low importance are removed from each page.
+page to page scores 1. Branches of low importance are removed from each page,
+inside articles and outside. Elements of the same name share a node, so a
+single text that most pages repeat among others of its node is removed too.
 
 Names settle the clear cases before the entropy is asked: what is marked as a
-menu, footer, advert, form or the like is removed on every host, and what is
-inside an article stays, so that an article published many times is not
+menu, footer, advert, form or the like is removed on every host. Pages that
+read the same count as one, so that an article published many times is not
 mistaken for a notice. Hosts with few pages have no entropy to speak of and
 rely on names alone.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,6 +33,8 @@ from railbird.llm.tables import in_small_batches, stored
 
 MIN_IMPORTANCE = 0.3
 MIN_PAGES = 20
+# A single text is a notice if this share of the pages that have its node show it.
+NOTICE_SHARE = 0.5
 ROWS_PER_OUTPUT = 256
 
 # Elements that hold no text of the page.
@@ -148,58 +153,83 @@ class PageBlocks(HTMLParser):
             self.pending.append(data)
 
 
-def main_text(html: str | None, removed: frozenset[str]) -> str:
-    """The page's article, or what is left outside furniture and ``removed`` branches if it marks none."""
-    blocks = PageBlocks(html or "").blocks
-    kept = [text for _, state, text in blocks if state == "main"]
-    if not kept:
-        gone = lambda path: any(path == r or path.startswith(r + "/") for r in removed)
-        kept = [text for path, state, text in blocks if state == "open" and not gone(path)]
-    return " ".join(kept)
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def tree_nodes(html: str | None) -> dict[str, tuple[str, str]]:
-    """Path -> (all text, kinds of blocks) below each node of a page that neither names nor an article settle."""
-    blocks = PageBlocks(html or "").blocks
-    if any(state == "main" for _, state, _ in blocks):
-        return {}
-    found: dict[str, tuple[list[str], list[str]]] = {}
-    for path, state, text in blocks:
-        if state == "open":
-            steps = path.split("/")
-            for depth in range(2, len(steps) + 1):
-                texts, kinds = found.setdefault("/".join(steps[:depth]), ([], []))
-                texts.append(text)
-                kinds.append("/".join(steps[depth:]))
-    return {path: (" ".join(texts), " ".join(kinds)) for path, (texts, kinds) in found.items()}
+def branches(path: str) -> list[str]:
+    """The nodes on the way down to ``path``, itself included."""
+    steps = path.split("/")
+    return ["/".join(steps[:depth]) for depth in range(2, len(steps) + 1)]
+
+
+def shown_blocks(html: str | None) -> list[tuple[str, str]]:
+    """Path and text of the blocks outside page furniture."""
+    return [(path, text) for path, state, text in PageBlocks(html or "").blocks if state in ("main", "open")]
+
+
+def main_text(html: str | None, removed: frozenset[str], notices: frozenset[int] = frozenset()) -> str:
+    """What a page shows outside furniture and ``removed`` branches, without ``notices`` (digests of path and text)."""
+    return " ".join(text for path, text in shown_blocks(html)
+                    if removed.isdisjoint(branches(path)) and not (notices and digest(f"{path} {text}") in notices))
 
 
-def node_importance(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host``, ``path`` and ``importance`` of the style tree's nodes that at least ``min_pages`` pages show.
+def tree_nodes(html: str | None) -> tuple[int, set[tuple[str, str, int]]]:
+    """A digest of what a page shows, and (path, side, digest) of what each of its nodes does.
 
-    Equal texts and equal presentations are counted before they meet, so a
-    host with a third of all pages is summed up where its pages are read.
+    Sides are the node's whole ``content``, its ``presentation`` (the kinds of
+    blocks below it) and each single ``text`` right inside it.
+    """
+    blocks = shown_blocks(html)
+    found: dict[str, tuple[list[str], list[str]]] = {}
+    seen = set()
+    for path, text in blocks:
+        for branch in branches(path):
+            texts, kinds = found.setdefault(branch, ([], []))
+            texts.append(text)
+            kinds.append(path[len(branch) + 1:])
+        seen.add((path, "text", digest(f"{path} {text}")))
+    for path, (texts, kinds) in found.items():
+        seen |= {(path, "content", digest(" ".join(texts))), (path, "presentation", digest(" ".join(kinds)))}
+    return digest(" ".join(text for _, text in blocks)), seen
+
+
+def repeated_parts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``host``, ``removed`` (paths of low importance) and ``notices`` (digests of repeated texts) of each style tree.
+
+    Only nodes that at least ``min_pages`` different pages show are judged.
+    Equal contents are counted before they meet, so a host with a third of
+    all pages is summed up where its pages are read.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, paths, texts, kinds = [], [], [], []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for path, (text, kind) in tree_nodes(html).items():
-                    hosts.append(host), paths.append(path), texts.append(text), kinds.append(kind)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (hosts, paths, texts, kinds)],
-                                             names=["host", "path", "content", "presentation"])
-
-    nodes = in_small_batches(pages.select("host", "html")).mapInArrow(parse, "host string, path string, content string, presentation string")
-    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), F.xxhash64(side).alias("value"))
-                                for side in ("content", "presentation")]))
-    counts = (nodes.select("host", "path", sides.alias("seen")).groupBy("host", "path", "seen.side", "seen.value")
-              .agg(F.count("*").alias("n")))
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_PER_OUTPUT):
+                batch = whole.slice(start, ROWS_PER_OUTPUT)
+                rows = []
+                for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    page, seen = tree_nodes(html)
+                    rows += [(host, page, *node) for node in seen]
+                columns = zip(*rows) if rows else [[]] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)],
+                                                 names=["host", "page", "path", "side", "value"])
+
+    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+    nodes = in_small_batches(pages.select("host", "html")).mapInArrow(
+        parse, "host string, page long, path string, side string, value long")
+    least = max(2, min_pages)
+    single = F.col("side") == "text"
+    counts = (nodes.distinct().groupBy("host", "path", "side", "value").agg(F.count("*").alias("n"))
+              .where(~single | (F.col("n") >= least * NOTICE_SHARE)))
     # With N pages, -sum(n/N log n/N) = log N - sum(n log n)/N.
-    entropy = (counts.groupBy("host", "path", "side")
-               .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
-               .where(F.col("pages") >= max(2, min_pages))
-               .withColumn("importance", 1 - F.col("repeats") / F.col("pages") / F.log("pages")))
-    return entropy.groupBy("host", "path").agg(F.max("importance").alias("importance"))
+    sums = stored(counts.groupBy("host", "path", "side", F.when(single, F.col("value")).alias("text"))
+                  .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
+                  .where(single | (F.col("pages") >= least)), "style-tree")
+    judged = (sums.where(~single).groupBy("host", "path")
+              .agg(F.max("pages").alias("of"), F.max(1 - F.col("repeats") / F.col("pages") / F.log("pages")).alias("importance")))
+    low = judged.where(F.col("importance") < min_importance).select("host", "path", F.lit(None).cast("long").alias("text"))
+    notices = (sums.where(single).join(judged, ["host", "path"]).where(F.col("pages") >= F.col("of") * NOTICE_SHARE)
+               .select("host", F.lit(None).cast("string").alias("path"), "text"))
+    return low.union(notices).groupBy("host").agg(F.collect_list("path").alias("removed"), F.collect_list("text").alias("notices"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -213,16 +243,15 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"),
                        F.col(html_col).alias("html"))
-    removed = (node_importance(own, min_pages).where(F.col("importance") < min_importance)
-               .groupBy("host").agg(F.collect_list("path").alias("removed")))
-    rows = own.join(stored(removed, "removed-branches"), "host", "left").select("id", "url", "html", "removed")
+    repeated = stored(repeated_parts(own, min_importance, min_pages), "removed-branches")
+    rows = own.join(repeated, "host", "left").select("id", "url", "html", "removed", "notices")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_OUTPUT):
                 batch = whole.slice(start, ROWS_PER_OUTPUT)
-                texts = [main_text(html, frozenset(gone or ()))
-                         for html, gone in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+                texts = [main_text(html, frozenset(removed or ()), frozenset(notices or ()))
+                         for html, removed, notices in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                                  names=["id", "url", "text"])
 

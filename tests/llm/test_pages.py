@@ -31,6 +31,17 @@ def test_repeated_branch_of_a_site_is_removed(spark):
     assert found[100] == "Made with care by us Story 100 of day 100"  # one page shows no habit
 
 
+def test_repeats_inside_articles_and_text_outside_them(spark):
+    page = lambda i: (f"<body><div class='x2'>Body {i}</div><article class='card'><h2>Card {i}</h2><p>Text {i}</p><p>Made with care</p>"
+                      "<div class='x1'>Read our other stories</div></article></body>")
+    rows = [(i, f"https://site.org/{i}", page(i), None, None) for i in range(30)]
+    again = "<body><article><h1>News</h1><p>Published many times</p></article></body>"
+    rows += [(100 + i, f"https://copies.org/{i}", again, None, None) for i in range(30)]
+    found = _texts(spark, rows)
+    assert all(found[i] == f"Body {i} Card {i} Text {i}" for i in range(30))
+    assert all(found[100 + i] == "News Published many times" for i in range(30))
+
+
 def test_rules_and_url_parts(spark):
     urls = ["http://A.example.NET/en/x?y", "http://a.example.net/de/", "http://example.com/de/1#z", "https://badexample.com/de/1",
             "http://x.org", None, "mailto:me", "http://h?a=/de/", "ftp://example.net"]
