@@ -11,10 +11,12 @@ inside articles and outside. Elements of the same name share a node, so a
 single text that most pages repeat among others of its node is removed too.
 
 Names settle the clear cases before the entropy is asked: what is marked as a
-menu, footer, advert, form or the like is removed on every host. Pages that
-read the same count as one, so that an article published many times is not
-mistaken for a notice. Hosts with few pages have no entropy to speak of and
-rely on names alone.
+menu, footer, advert, form or the like is removed on every host, but not an
+article that such a name merely wraps. A compound such as ``article-header`` or
+``has-sidebar`` settles nothing: its branch stays if the tree finds it clearly
+important. Pages that read the same count as one, so that an article published
+many times is not mistaken for a notice. Hosts with few pages have no entropy
+to speak of and rely on clear names alone.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from railbird.llm.host_trust import url_host
 from railbird.llm.tables import in_small_batches, stored
 
 MIN_IMPORTANCE = 0.3
+# Branches with a doubtful name need this many times the importance of others.
+DOUBT = 2
 MIN_PAGES = 20
 # A single text is a notice if this share of the pages that have its node show it.
 NOTICE_SHARE = 0.5
@@ -41,7 +45,7 @@ ROWS_PER_OUTPUT = 256
 HIDDEN_TAGS = {"head", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
 # Elements that are page furniture by definition.
 NOISE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "fieldset", "datalist"}
-# Words in class, id and role names that mark page furniture.
+# Class, id and role names that mark page furniture, as do compounds of nothing but such words.
 NOISE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "header", "login",
@@ -49,6 +53,8 @@ NOISE_NAMES = {
     "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "skip", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Names that mark the top of a page, but inside an article its title.
+TOP_NAMES = {"banner", "header", "masthead"}
 MAIN_TAGS = {"article", "main"}
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -74,7 +80,9 @@ class PageBlocks(HTMLParser):
     """Splits a page into blocks of text: ``blocks`` has (path, state, text) in page order.
 
     State is ``main`` inside an article, ``noise`` inside page furniture,
-    ``hidden`` where nothing is shown, and ``open`` elsewhere.
+    ``named`` where only a name outside any article says so, ``hidden`` where
+    nothing is shown, and ``open`` elsewhere. The step of an element with a
+    doubtful name ends in a question mark.
     """
 
     def __init__(self, html: str):
@@ -90,8 +98,7 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.pending).split())
         self.pending = []
         if text:
-            at = next(e for e in reversed(self.stack) if e.tag not in INLINE_TAGS)
-            self.blocks.append((at.path, self.stack[-1].state, text))
+            self.blocks.append((self.stack[-1].path, self.stack[-1].state, text))
 
     def pop_to(self, depth: int) -> None:
         del self.stack[max(depth, 1):]
@@ -102,12 +109,16 @@ class PageBlocks(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        names = [w for key, value in attrs if key in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z0-9]+", value.lower()) if w]
+        compounds = [re.findall(r"[a-z0-9]+", name) for key, value in attrs if key in ("class", "id", "role") and value
+                     for name in value.lower().split()]
+        names = {word for words in compounds for word in words}
         inline = tag in INLINE_TAGS
         above = self.stack[-1]
-        marked = tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(names) or tag == "header" and above.state != "main"
-        if not inline or marked:
+        noise_names = NOISE_NAMES - TOP_NAMES if above.state == "main" else NOISE_NAMES
+        by_name = any(words and noise_names.issuperset(words) for words in compounds)
+        by_tag = tag in NOISE_TAGS or tag == "header" and above.state != "main"
+        doubt = "" if noise_names.isdisjoint(names) else "?"
+        if not inline or by_tag or doubt:
             self.end_block()
         if not inline:
             if tag in ENDS:
@@ -131,17 +142,19 @@ class PageBlocks(HTMLParser):
             state = above.state
         elif tag in HIDDEN_TAGS or any(k == "hidden" for k, _ in attrs):
             state = "hidden"
-        elif marked:
+        elif by_tag or by_name and above.state == "main":
             state = "noise"
+        elif by_name:
+            state = "named"
         else:
             state = "main" if tag in MAIN_TAGS else above.state
-        label = above.path if inline else f"{above.path}/{'.'.join([tag, *sorted(set(names))])}"
+        label = above.path if inline and not doubt else f"{above.path}/{'.'.join([tag, *sorted(names)])}{doubt}"
         self.stack.append(_Element(tag, label, state))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth].tag == tag:
-                if tag not in INLINE_TAGS or self.stack[depth].state != self.stack[depth - 1].state:
+                if tag not in INLINE_TAGS or self.stack[depth].path != self.stack[depth - 1].path:
                     self.end_block()
                 self.pop_to(depth)
                 return
@@ -226,7 +239,8 @@ def repeated_parts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min
                   .where(single | (F.col("pages") >= least)), "style-tree")
     judged = (sums.where(~single).groupBy("host", "path")
               .agg(F.max("pages").alias("of"), F.max(1 - F.col("repeats") / F.col("pages") / F.log("pages")).alias("importance")))
-    low = judged.where(F.col("importance") < min_importance).select("host", "path", F.lit(None).cast("long").alias("text"))
+    needed = F.when(F.col("path").endswith("?"), DOUBT * min_importance).otherwise(min_importance)
+    low = judged.where(F.col("importance") < needed).select("host", "path", F.lit(None).cast("long").alias("text"))
     notices = (sums.where(single).join(judged, ["host", "path"]).where(F.col("pages") >= F.col("of") * NOTICE_SHARE)
                .select("host", F.lit(None).cast("string").alias("path"), "text"))
     return low.union(notices).groupBy("host").agg(F.collect_list("path").alias("removed"), F.collect_list("text").alias("notices"))

@@ -42,6 +42,17 @@ def test_repeats_inside_articles_and_text_outside_them(spark):
     assert all(found[100 + i] == "News Published many times" for i in range(30))
 
 
+def test_names_that_only_contain_a_word_for_furniture(spark):
+    page = lambda i: (f"<body><div class='content has-sidebar'><h1 class='article-header'>Title {i}</h1><p>Story {i}</p></div>"
+                      "<div class='footer-links'>Imprint</div></body>")
+    wrapped = ("<div id='search'>Find<article><h1 class='header'>Title</h1><p>Story</p><div class='comments'><article>First!</article></div>"
+               "</article></div><div class='sidebar'>Links</div>")
+    rows = [(i, f"https://site.org/{i}", page(i), None, None) for i in range(30)] + [(100, "https://other.org/", wrapped, None, None)]
+    found = _texts(spark, rows)
+    assert all(found[i] == f"Title {i} Story {i}" for i in range(30))
+    assert found[100] == "Title Story"
+
+
 def test_rules_and_url_parts(spark):
     urls = ["http://A.example.NET/en/x?y", "http://a.example.net/de/", "http://example.com/de/1#z", "https://badexample.com/de/1",
             "http://x.org", None, "mailto:me", "http://h?a=/de/", "ftp://example.net"]
