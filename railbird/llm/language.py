@@ -6,7 +6,8 @@ Each language is described by a few centroids, found by clustering its sample
 texts on the sphere, so that short notes, plain prose and tables of the same
 language need not share one. A text takes the language of the centroid with
 the highest cosine. It is rejected if it lies farther from that centroid than
-any sample text of that language lay from its own, with a margin.
+nearly all sample texts of its length do. Short texts have few n-grams and lie
+far from every centroid, so limits for them come from snippets of the samples.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,11 @@ DIMENSIONS = 2048
 CLUSTERS = 4
 MOST_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+SNIPPET_WORDS = (1, 2, 4, 8, 16, 32)
+# A limit lies by this share below the cosine that all but the outliers among the samples reach.
+MARGIN, OUTLIERS = 0.08, 0.01
+LEAST_SAMPLES = 10
+LENGTHS = 12
 
 
 @lru_cache(maxsize=1)
@@ -55,6 +62,41 @@ def ngram_counts(text: str) -> np.ndarray:
     return np.sqrt(np.bincount(slots >> np.uint32(32 - 11), minlength=DIMENSIONS)).astype(np.float32)
 
 
+def snippet(text: str) -> str:
+    """A few words from the middle of a text; how many depends on the text alone."""
+    words = text.split()
+    count = SNIPPET_WORDS[crc32(text.encode("utf-8", "replace")) % len(SNIPPET_WORDS)]
+    start = max(len(words) - count, 0) // 2
+    return " ".join(words[start:start + count])
+
+
+def length_classes(vectors: np.ndarray) -> np.ndarray:
+    """The binary logarithm of the number of letters behind each row of ``ngram_counts``, below ``LENGTHS``."""
+    letters = np.square(vectors).sum(1) / 3
+    return np.clip(np.log2(np.maximum(letters, 1) + 0.01), 0, LENGTHS - 1).astype(int)
+
+
+def lowest_cosines(closeness: np.ndarray, lengths: np.ndarray, clusters: int) -> np.ndarray:
+    """The limit of each centroid for each length class, from the cosines of samples (rows) with all centroids.
+
+    Where a centroid has too few samples of a length, those of the whole
+    language count, and where these are too few, the limit of shorter texts.
+    No limit is higher than that of longer texts.
+    """
+    nearest, best = closeness.argmax(1), closeness.max(1)
+    limits = np.zeros((clusters, LENGTHS))
+    for length in range(LENGTHS):
+        alike = best[lengths == length]
+        for cluster in range(clusters):
+            own = best[(lengths == length) & (nearest == cluster)]
+            known = own if len(own) >= LEAST_SAMPLES else alike
+            if len(known) >= LEAST_SAMPLES:
+                limits[cluster, length] = (1 - MARGIN) * np.quantile(known, OUTLIERS)
+            elif length:
+                limits[cluster, length] = limits[cluster, length - 1]
+    return np.minimum.accumulate(limits[:, ::-1], axis=1)[:, ::-1]
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
@@ -76,7 +118,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     weights: np.ndarray  # inverse document frequencies
-    limits: np.ndarray  # of each centroid: the lowest cosine that it accepts
+    limits: np.ndarray  # of each centroid and length class: the lowest cosine that it accepts
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -92,9 +134,13 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     def vectorise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[batch["text"].map(has_letter)]
-            yield pd.DataFrame({"lang": batch["lang"], "vector": [ngram_counts(t).tobytes() for t in batch["text"]]})
+            for whole in (True, False):
+                texts = batch["text"] if whole else batch["text"].map(snippet)
+                lettered = texts.map(has_letter).astype(bool)
+                yield pd.DataFrame({"lang": batch["lang"][lettered], "whole": whole,
+                                    "vector": [ngram_counts(t).tobytes() for t in texts[lettered]]})
 
-    vectors = in_small_batches(sample).mapInPandas(vectorise, "lang string, vector binary").checkpoint()
+    vectors = in_small_batches(sample).mapInPandas(vectorise, "lang string, whole boolean, vector binary").checkpoint()
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows = np.zeros(DIMENSIONS), 0
@@ -104,7 +150,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             rows += len(batch)
         yield pd.DataFrame({"rows": [rows], "seen": [seen.tolist()]})
 
-    total = (vectors.mapInPandas(frequencies, "rows long, seen array<double>")
+    total = (vectors.where("whole").select("vector").mapInPandas(frequencies, "rows long, seen array<double>")
              .select("rows", F.posexplode("seen").alias("at", "n")).groupBy("at")
              .agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).orderBy("at").collect())
     if not total or not total[0]["rows"]:
@@ -112,16 +158,17 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     weights = np.array([np.log((1 + r["rows"]) / (1 + r["n"])) + 1 for r in total], dtype=np.float32)
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        points = unit_rows(np.stack([np.frombuffer(v, dtype=np.float32) for v in group["vector"]]) * weights)
-        centres, nearest = cluster_on_sphere(points, clusters)
-        closeness = (points * centres[nearest]).sum(1)
+        counts = np.stack([np.frombuffer(v, dtype=np.float32) for v in group["vector"]])
+        lengths = length_classes(counts)
+        points = unit_rows(counts * weights)
+        centres, _ = cluster_on_sphere(points[group["whole"].to_numpy()], clusters)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres],
-                             "lowest": float(closeness.min())})
+                             "limits": lowest_cosines(points @ centres.T, lengths, len(centres)).tolist()})
 
-    found = (vectors.groupBy("lang").applyInPandas(centroids, "lang string, centre binary, lowest double")
+    found = (vectors.groupBy("lang").applyInPandas(centroids, "lang string, centre binary, limits array<double>")
              .orderBy("lang", "centre").collect())
     return LanguageModel([r["lang"] for r in found], np.stack([np.frombuffer(r["centre"], dtype=np.float32) for r in found]),
-                         weights, np.array([r["lowest"] for r in found]) / 2)
+                         weights, np.array([r["limits"] for r in found]))
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -134,7 +181,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
     best = closeness.argmax(1)
     scores = np.where(lettered, np.clip(closeness[np.arange(len(texts)), best], 0.0, 1.0), 0.0).astype(float)
     languages = [model.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered)]
-    return languages, scores, ~lettered | (scores < model.limits[best])
+    return languages, scores, ~lettered | (scores < model.limits[best, length_classes(vectors)])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -104,6 +104,17 @@ def test_language_of_held_out_texts(spark):
         language.fit_languages(docs.limit(0))
 
 
+def test_unlearned_languages_of_the_same_script_are_rejected(spark):
+    rng = random.Random(8)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl"}
+    rows = [(i, " ".join(_words(rng, rng.randint(5, 80), letters[lang])), lang) for i, lang in enumerate([*letters] * 200)]
+    model = language.fit_languages(_docs(spark, rows))
+    foreign = [" ".join(_words(rng, 30, "cdijmnop")) for _ in range(50)]
+    clean = [" ".join(_words(rng, count, letters[lang])) for count in (1, 2, 3, 30) for lang in letters for _ in range(25)]
+    assert language.identify(foreign, model)[2].mean() >= 0.95
+    assert language.identify(clean, model)[2].mean() <= 0.05
+
+
 def _sample(spark, rows, more=""):
     return spark.createDataFrame(rows, "id long, text string, label int, weight double" + more)
 
