@@ -1,10 +1,11 @@
 """URL verdicts from host rules and from trust carried along links between hosts.
 
 Rules decide first. The pages that no rule fits are judged by their host:
-trust starts at hosts that the rules allow and follows links (personalised
-PageRank); distrust starts at hosts that the rules block and follows links
-backwards, to those that point at them. A host whose distrust outweighs its
-trust by more than a threshold is blocked; one that neither reaches is allowed.
+trust starts at hosts that the rules allow and follows links; distrust starts
+at hosts that the rules block and follows links backwards, to those that point
+at them. Both are shares from 0 to 1: of the links that lead to a host, and of
+those that it has. So one bad link among many good ones weighs little. A host
+whose distrust outweighs its trust by more than a threshold is blocked.
 
 Everything is plain DataFrame work. Links are reduced to one edge for each
 pair of hosts before any iteration, and each iteration is cut off by a
@@ -24,6 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
 ITERATIONS = 20
 TOLERANCE = 1e-6
+# More than half of a host's links must lead to blocked hosts, and none of its trust make up for it.
+THRESHOLD = 0.5
 
 
 class Rule(NamedTuple):
@@ -61,14 +64,18 @@ def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 
 def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS,
-                 tolerance: float = TOLERANCE) -> DataFrame:
+                 tolerance: float = TOLERANCE, as_shares: bool = False) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` after spreading the seeds over the edges.
 
     ``seeds`` has one row per host with its starting ``trust`` and
     ``distrust``. A host shares its trust among the hosts it links to, and
-    its distrust among the hosts that link to it. Stops after ``iterations``
-    rounds, or once a round moves less than ``tolerance`` in total.
+    its distrust among the hosts that link to it (personalised PageRank). With
+    ``as_shares`` it takes the damped mean of theirs instead, and at least its
+    own seed, so that scores of hosts with few and many links compare. Stops
+    after ``iterations`` rounds, or once a round moves less than ``tolerance``
+    in total.
     """
+    trust_parts, distrust_parts = ("sources", "targets") if as_shares else ("targets", "sources")
     out_degree = edges.groupBy("source").agg(F.count("*").alias("targets"))
     in_degree = edges.groupBy("target").agg(F.count("*").alias("sources"))
     edges = edges.join(out_degree, "source").join(in_degree, "target").checkpoint()
@@ -78,14 +85,16 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, i
     scores = hosts.select("host", F.col("seed_trust").alias("trust"), F.col("seed_distrust").alias("distrust"))
     for _ in range(iterations):
         forward = (edges.join(scores, edges["source"] == scores["host"])
-                   .select(F.col("target").alias("host"), (F.col("trust") / F.col("targets")).alias("trust"),
+                   .select(F.col("target").alias("host"), (F.col("trust") / F.col(trust_parts)).alias("trust"),
                            F.lit(0.0).alias("distrust")))
         backward = (edges.join(scores, edges["target"] == scores["host"])
                     .select(F.col("source").alias("host"), F.lit(0.0).alias("trust"),
-                            (F.col("distrust") / F.col("sources")).alias("distrust")))
+                            (F.col("distrust") / F.col(distrust_parts)).alias("distrust")))
         received = forward.union(backward).groupBy("host").agg(
             F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        mixed = lambda name: (1 - damping) * F.col(f"seed_{name}") + damping * F.coalesce(F.col(name), F.lit(0.0))
+        gained = lambda name: damping * F.coalesce(F.col(name), F.lit(0.0))
+        mixed = lambda name: (F.greatest(f"seed_{name}", gained(name)) if as_shares
+                              else (1 - damping) * F.col(f"seed_{name}") + gained(name))
         new = (hosts.join(received, "host", "left")
                .select("host", mixed("trust").alias("trust"), mixed("distrust").alias("distrust")).checkpoint())
         moved = (new.alias("n").join(scores.alias("o"), "host")
@@ -97,7 +106,7 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, i
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
-               html_col: str = "html", threshold: float = 0.0) -> DataFrame:
+               html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """The id, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page.
 
     A null url, or one without ``://``, has an empty host and path; no rule
@@ -116,7 +125,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     seeds = judged.where(host != "").groupBy("host").agg(
         F.avg(F.col("action").eqNullSafe("allow").cast("double")).alias("trust"),
     ).withColumn("distrust", F.when(blocked, 1 - F.col("trust")).otherwise(0.0))
-    scores = spread_trust(seeds, host_edges(parts, "html"))
-    verdict = F.coalesce(F.col("action"), F.when(F.col("distrust") - F.col("trust") > threshold, "block"), F.lit("allow"))
+    scores = spread_trust(seeds, host_edges(parts, "html"), as_shares=True)
+    # The threshold is for hosts that only links speak against.
+    needed = F.when(blocked, 0.0).otherwise(threshold)
+    verdict = F.coalesce(F.col("action"), F.when(F.col("distrust") - F.col("trust") > needed, "block"), F.lit("allow"))
     return (judged.join(scores, "host", "left")
             .select(id_col, "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust"))

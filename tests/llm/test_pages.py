@@ -76,6 +76,18 @@ def test_distrust_follows_links_backwards(spark):
     assert found == {"spam.net": "block", "farm.org": "block", "example.net": "allow", "good.org": "allow", "alone.org": "allow"}
 
 
+def test_one_bad_link_among_many_good_ones(spark):
+    link = lambda *hosts: "".join(f"<a href='https://{h}/p'>x</a>" for h in hosts)
+    good = [f"good{i}.org" for i in range(20)]
+    rows = [(1, "http://spam.net/", None, None, None), (2, "http://clean.org/", link("spam.net", *good), None, None),
+            (3, "http://reader.org/", link("clean.org"), None, None), (4, "http://farm.org/", link("spam.net", "spam2.net"), None, None),
+            (5, "http://spam2.net/", link(*good), None, None)]
+    rows += [(10 + i, f"http://farm{i}.org/", link("spam.net"), None, None) for i in range(20)]
+    found = {r["host"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, SCHEMA), RULES).collect()}
+    assert found == {"spam.net": "block", "spam2.net": "block", "clean.org": "allow", "reader.org": "allow", "farm.org": "block",
+                     **{f"farm{i}.org": "block" for i in range(20)}}
+
+
 def test_trust_equals_power_iteration(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 1.0)}
