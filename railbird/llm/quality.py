@@ -83,16 +83,20 @@ def fourier_features(statistics: np.ndarray, centre: np.ndarray, scale: np.ndarr
     return np.hstack([waves, np.ones((len(statistics), 1))])
 
 
-def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The non-decreasing step fit of labels over scores, as the centre and the height of each step."""
+def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The non-decreasing step fit of labels over scores, as the centre and the height of each step.
+
+    Only the proportions of ``weights`` matter; without them all rows count alike.
+    """
+    weights = np.ones(len(scores)) if weights is None else weights / weights.mean()
     order = np.argsort(scores, kind="stable")
-    steps: list[list[float]] = []  # label sum, rows, score sum
-    for score, label in zip(scores[order], labels[order]):
-        steps.append([label, 1.0, score])
+    steps: list[list[float]] = []  # weighted label sum, weight, weighted score sum
+    for score, label, weight in zip(scores[order], labels[order], weights[order]):
+        steps.append([label * weight, weight, score * weight])
         while len(steps) > 1 and steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1]:
             last = steps.pop()
             steps[-1] = [a + b for a, b in zip(steps[-1], last)]
-    # One row of each label on top keeps a step of few rows away from 0 and 1.
+    # Half a row of each label on top keeps a step of few rows away from 0 and 1.
     return np.array([s / n for _, n, s in steps]), np.array([(y + 0.5) / (n + 1) for y, n, _ in steps])
 
 
@@ -146,10 +150,11 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     def predict_unseen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             waves = fourier_features(np.stack(batch["statistics"].to_list()), centre, scale)
-            yield pd.DataFrame({"raw": (waves * np.stack(unseen)[batch["fold"]]).sum(1), "label": batch["label"]})
+            yield pd.DataFrame({"raw": (waves * np.stack(unseen)[batch["fold"]]).sum(1), "label": batch["label"],
+                                "weight": batch["weight"]})
 
-    predicted = rows.mapInPandas(predict_unseen, "raw double, label double").toPandas()
-    return QualityModel(centre, scale, solve(whole), *isotonic(predicted["raw"].to_numpy(), predicted["label"].to_numpy()))
+    predicted = rows.mapInPandas(predict_unseen, "raw double, label double, weight double").toPandas()
+    return QualityModel(centre, scale, solve(whole), *isotonic(*(predicted[c].to_numpy() for c in ("raw", "label", "weight"))))
 
 
 def quality_scores(texts: list[str | None], model: QualityModel) -> np.ndarray:

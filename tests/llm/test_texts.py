@@ -139,6 +139,13 @@ def test_isotonic_steps_never_fall():
     assert all(np.diff(level) >= 0) and 0 < level[0] and level[-1] < 1
 
 
+def test_isotonic_weights_restore_shares():
+    import numpy as np
+    scores, labels = np.zeros(400), np.repeat([1.0, 0.0], 200)  # alike in the sample, but 9 to 1 in the table
+    _, level = quality.isotonic(scores, labels, np.where(labels == 1, 9.0, 1.0))
+    assert abs(level[0] - 0.9) < 0.01
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     rng = random.Random(7)
     rows = []
