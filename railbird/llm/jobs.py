@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbird.llm import bpe, language, pivot_search, projected_neighbours, quality, site_tree, toxicity
+from railbird.llm.filter_audit import audit_filters, count_combinations
+from railbird.llm.hard_negatives import mine_hard_negatives
 from railbird.llm.host_trust import Rule, judge_urls
 from railbird.llm.mixture import mix_to_weights, word_count
 from railbird.llm.near_duplicates import group_near_duplicates
+from railbird.llm.packing import pack_documents
 from railbird.llm.samples import id_remainder, labelled_sample
 from railbird.llm.vectors import usable_vectors
 from railbird.schemas import read_table
 
 WORD_BPE_FILE = "word_bpe_49k.json"
+BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
+BYTE_BPE_SPECIAL = {"<|endoftext|>": 50256}
+END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.4
 URL_RULES = [
     Rule("block", "net", "/"),
@@ -135,3 +141,41 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return mix_documents(docs).select("doc_id", kind_of_text(F.col("text")).alias("kind"), "lang", "source", "epoch",
                                       word_count(F.col("text")).alias("n_tokens"))
+
+
+def relabelled_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after every seventh row has moved on to the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    embeddings = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    rows = (usable_vectors(embeddings, "vec_id", "embedding", allow_zero=True, keep=("label",))
+            .withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double"))))
+    return mine_hard_negatives(rows, rows.where(F.col("id") % 100 == 0))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in full training sequences of up to 2,048 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_BPE_FILE)
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), path, BYTE_BPE_SPECIAL, END_OF_DOCUMENT)
+    return pieces.select("doc_id", "start", (F.octet_length("token_bytes") / 4).cast("long").alias("length"),
+                         F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "sequence_tokens", "step_group")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order.
+
+    A: under 50 words; B: few distinct words; C: many capitals; D: symbols of
+    markup and code; E: a copy of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    conditions = [
+        F.size(words) < 50,
+        100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+        100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 5 * F.length(text),
+        text.rlike("[#$%&*|]"),
+    ]
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    combinations = count_combinations(read_table(spark, tables_dir, "documents"), conditions, F.col("source"), labels)
+    return audit_filters(combinations, "ABCDE", ["good", "toxic"])

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, allow_zero: bool) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of the rows whose vector can be compared.
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, allow_zero: bool, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, ``vector`` (doubles) and the columns ``keep`` of the rows whose vector can be compared.
 
     Left out: null ids, null or empty vectors, vectors with a null or
     non-finite component, and all-zero vectors unless ``allow_zero``.
     """
     vector = F.col(vector_col).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    kept = (rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+    kept = (rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), *keep)
             .where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite))
     return kept if allow_zero else kept.where(F.exists("vector", lambda x: x != 0))
 
