@@ -61,6 +61,16 @@ VERB_LETTERS = {"folds": "F", "checks": "X", "calls": "C", "bets": "B", "raises"
 STREETS = ["preflop", "flop", "turn", "river"]
 POST_KINDS = {"small": "sb", "big": "bb", "small & big": "sbbb"}
 
+# Accepted hands as stored: one nested row per hand, with the file it came from.
+HAND_SCHEMA = (
+    "path string, record_no int, hand_id long, played_at timestamp, small_blind decimal(18,2), big_blind decimal(18,2), "
+    "limit_type string, game_type string, seat_type string, dealer_seat int, min_buy_in decimal(18,2), "
+    "max_buy_in decimal(18,2), rake decimal(18,2), seats array<struct<seat: int, player: string, stack: decimal(18,2)>>, "
+    "posts array<struct<seat: int, player: string, kind: string, amount: decimal(18,2)>>, "
+    "actions array<struct<street: string, pos: int, seat: int, player: string, verb: string, amount: decimal(18,2)>>, "
+    "payouts array<struct<seat: int, player: string, kind: string, pot: string, amount: decimal(18,2)>>, "
+    "cards array<struct<kind: string, seat: int, cards: array<string>>>, shown array<string>, has_showdown boolean")
+
 
 def _num(col: Column) -> Column:
     return col.try_cast(CHIPS)

@@ -67,8 +67,12 @@ def parse_result_blocks(records: DataFrame) -> DataFrame:
 
 def tournament_results(records: DataFrame) -> DataFrame:
     """One row per finisher of every well-formed result block."""
-    blocks = parse_result_blocks(records).where("ok")
-    return (blocks.select(
+    return finishers(parse_result_blocks(records))
+
+
+def finishers(blocks: DataFrame) -> DataFrame:
+    """One row per finisher of the parsed blocks that are well formed."""
+    return (blocks.where("ok").select(
         "path", "record_no", "name", "series", "ended_at", "seats", "limit_type", "game_type",
         "buy_in", "fee", "sng", "scheduled", "mtt", "gtd", "krill", "turbo",
         F.size("finishers").cast("int").alias("field_size"), F.inline("finishers"))
@@ -111,6 +115,10 @@ def derive_entry_columns(df: DataFrame) -> DataFrame:
 ENTRY_COLUMNS = ["name", "series", "ended_at", "player", "rank", "field_size", "seats",
                  "limit_type", "game_type", "buy_in", "fee", "net", "percentile", "roi",
                  "sng", "scheduled", "mtt", "gtd", "krill", "turbo", "itm", "prize"]
+ENTRY_SCHEMA = ("name string, series string, ended_at timestamp, player string, rank int, field_size int, seats int, "
+                "limit_type string, game_type string, buy_in decimal(18,2), fee decimal(18,2), net decimal(18,2), "
+                "percentile decimal(18,2), roi decimal(18,2), sng boolean, scheduled boolean, mtt boolean, gtd boolean, "
+                "krill boolean, turbo boolean, itm boolean, prize decimal(18,2)")
 
 
 def tournament_entries(results: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each job takes a session and the folder holding ``archive_files``,
 ``load_manifest`` and ``seat_results`` (as ``<folder>/<name>.parquet``).
-Jobs that load write their tables to a fresh warehouse folder under the
-session's shared folder (``spark.checkpoint.dir``) and return the written
-table, so the result's lineage starts at the files.
+Jobs that load take the folder of a lasting warehouse; without one they load
+into a fresh folder under the session's shared folder (``spark.checkpoint.dir``).
+They return written tables, so a result's lineage starts at the files.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from railbird.operators import hands as H
 from railbird.operators import ring as R
 from railbird.operators import tournaments as T
 from railbird.plans import warehouse as W
-from railbird.schemas import FACT_COLUMNS, HOURLY_COLUMNS, read_table, stream_path
+from railbird.schemas import FACT_COLUMNS, read_table, stream_path
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import archive as A
 from railbird.sources import manifest as M
@@ -25,6 +25,7 @@ from railbird.streaming import load as SL
 # Facts played before this instant form the "already loaded" part of the merge example.
 MERGE_SPLIT = "2024-04-01 00:00:00"
 
+
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "archive_files")
@@ -54,10 +55,11 @@ def split_records(spark, tables_dir):
 
 def validate_hands(spark, tables_dir, warehouse: str | None = None):
     """The verdict on every ring record; rejected ones are written to the quarantine table."""
-    root = warehouse_root(spark, warehouse)
-    load = W.ring_load(records(spark, tables_dir))
-    W.write_table(H.quarantine(load.parsed), W.table(root, "quarantine"))
-    return H.validate_hands(load.parsed)
+    step = open_warehouse(spark, warehouse).begin()
+    every = H.parse_records(records(spark, tables_dir).where(F.col("kind") == "ring")).checkpoint()
+    step.write("quarantine", H.quarantine(every))
+    step.commit()
+    return H.validate_hands(every)
 
 
 def hand_rejects_by_reason(spark, tables_dir):
@@ -148,45 +150,36 @@ def tournament_results(spark, tables_dir):
     return T.tournament_results(recs).drop("path", "record_no")
 
 
-def warehouse_root(spark: SparkSession, warehouse: str | None) -> str:
-    """The given warehouse folder, or a fresh one in the session's shared folder."""
+def open_warehouse(spark: SparkSession, warehouse: str | None) -> W.Warehouse:
+    """The warehouse in the given folder, or a new one in the session's shared folder."""
     use_utc(spark)
     shared_dir(spark)
-    return warehouse or fresh_dir(spark, "warehouse")
+    return W.Warehouse(spark, warehouse or fresh_dir(spark, "warehouse"))
 
 
 # --- loads -------------------------------------------------------------------------
 
 def load_ring_archive(spark, tables_dir, warehouse: str | None = None):
-    """Load every ring hand of the archive: write hands, player_hands, players and
-    quarantine, build the hourly rollup from the written facts, return the facts."""
-    root = warehouse_root(spark, warehouse)
-    load = W.ring_load(records(spark, tables_dir))
-    W.write_ring_tables(spark, load, root)
-    W.write_players(spark, root, W.read(spark, root, "player_hands"))
-    W.build_hourly(spark, root)
-    return W.read(spark, root, "player_hands").select(*FACT_COLUMNS)
+    """Load every ring hand of the archive with its facts, players, rejects and rollup; returns the facts."""
+    home = open_warehouse(spark, warehouse)
+    W.load_archive(home, records(spark, tables_dir), kinds=("ring",))
+    return home.read("player_hands")
 
 
 def load_tournament_archive(spark, tables_dir, warehouse: str | None = None):
-    """Load every tournament result file: write entries, quarantine bad blocks and
-    add unseen players; return the entries."""
-    root = warehouse_root(spark, warehouse)
-    entries, rejected = W.tournament_load(records(spark, tables_dir))
-    W.write_table(entries, W.table(root, "entries"))
-    W.write_table(rejected, W.table(root, "tourney_quarantine"))
-    W.write_players(spark, root, W.read(spark, root, "entries"))
-    return W.read(spark, root, "entries").select(
-        "name", "series", "ended_at", "player", "rank", "field_size", "seats", "limit_type",
-        "game_type", "buy_in", "fee", "net", "percentile", "roi", "sng", "scheduled", "mtt",
-        "gtd", "krill", "turbo", "itm")
+    """Load every tournament result file with its players and rejected blocks; returns the entries."""
+    home = open_warehouse(spark, warehouse)
+    W.load_archive(home, records(spark, tables_dir), kinds=("tournament",))
+    return home.read("entries").drop("prize", "path")
 
 
 def rebuild_warehouse(spark, tables_dir, warehouse: str | None = None):
-    """Full reload of every table; returns the hourly rollup."""
-    root = warehouse_root(spark, warehouse)
-    return W.rebuild(spark, archive(spark, tables_dir), root,
-                     read_table(spark, tables_dir, "load_manifest"))
+    """Full reload that replaces every table at once; returns the hourly rollup."""
+    home = open_warehouse(spark, warehouse)
+    archived = archive(spark, tables_dir)
+    manifest = M.update_manifest(archived, read_table(spark, tables_dir, "load_manifest"))
+    W.load_archive(home, A.split_records(archived), read_by(manifest), whole=True)
+    return home.read("hourly")
 
 
 def detect_archive_changes(spark, tables_dir):
@@ -195,11 +188,10 @@ def detect_archive_changes(spark, tables_dir):
 
 
 def update_manifest(spark, tables_dir, warehouse: str | None = None):
-    """The manifest after a pass, as written to the warehouse; loads write theirs once their facts are stored."""
-    root = warehouse_root(spark, warehouse)
-    W.write_table(M.update_manifest(archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest")),
-                  W.table(root, "manifest"))
-    return W.read(spark, root, "manifest")
+    """Load what the warehouse lacks, then return its manifest, which covers just the text whose facts are stored."""
+    home = open_warehouse(spark, warehouse)
+    load_changes(home, archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest"))
+    return home.read("manifest").select("path", "md5", "pos")
 
 
 def split_loaded_and_new(changes: DataFrame) -> DataFrame:
@@ -225,41 +217,87 @@ def split_loaded_and_new(changes: DataFrame) -> DataFrame:
     return recs.withColumn("loaded", F.col("block_no") < F.col("old_blocks")).drop("old_blocks")
 
 
-def hands_of(marked: DataFrame) -> DataFrame:
-    return H.player_hands(W.ring_load(marked).hands).select(*FACT_COLUMNS)
+def read_by(manifest: DataFrame) -> DataFrame:
+    return manifest.withColumn("modified_at", F.lit(None).cast("timestamp"))
+
+
+def load_vouched(home: W.Warehouse, archived: DataFrame, manifest: DataFrame, kinds: tuple[str, ...]) -> None:
+    """One pass over the text that a manifest from elsewhere says was read; a rewritten file stays for a later pass."""
+    changes = M.detect_changes(archived, manifest)
+    rewritten = changes.where("status = 'rewritten'").select("path")
+    read = split_loaded_and_new(changes.where(F.col("status").isin("unchanged", "appended"))).where("loaded")
+    W.load_archive(home, read, read_by(manifest.join(rewritten, "path", "left_anti")), kinds=kinds)
+
+
+def load_changes(home: W.Warehouse, archived: DataFrame, manifest: DataFrame, kinds: tuple[str, ...] = ("ring", "tournament")) -> W.Pass:
+    """One pass over the text that the warehouse hasn't read. Into an empty one, what ``manifest`` vouches for goes first."""
+    if not home.runs():
+        load_vouched(home, archived, manifest, kinds)
+    changes = M.detect_changes(archived, home.read("manifest")).where("status != 'unchanged'")
+    new = split_loaded_and_new(changes).where("not loaded")
+    read = changes.where(A.file_kind(F.col("path")).isin("ignored", *kinds)).select(
+        "path", F.md5(M.content_bytes()).alias("md5"), F.col("size").alias("pos"))
+    return W.load_archive(home, new, read_by(read), kinds=kinds)
 
 
 def incremental_ring_load(spark, tables_dir, warehouse: str | None = None):
-    """One incremental pass: load the hands that arrived since the manifest, append
-    their facts, refresh the touched hours, write the manifest last; returns the
-    facts this pass added.
+    """One incremental pass over ring files; returns the facts it added.
 
-    A given warehouse with facts is added to, and its own manifest says what it
-    has read. Otherwise the text that the input manifest vouches for is loaded
-    first, so that the warehouse ends equal to a rebuild.
+    The warehouse's own manifest says what it has read. An empty warehouse
+    first gets the text that the input manifest vouches for, so that it ends
+    equal to a rebuild.
     """
-    root = warehouse_root(spark, warehouse)
-    arch = archive(spark, tables_dir)
-    lasting = W.exists(spark, root, "player_hands") and W.exists(spark, root, "manifest")
-    manifest = W.read(spark, root, "manifest").checkpoint() if lasting else read_table(spark, tables_dir, "load_manifest")
-    marked = split_loaded_and_new(M.detect_changes(arch, manifest)).checkpoint()
-    if not lasting:
-        W.merge_batch(spark, root, hands_of(marked.where("loaded")))
-    known = W.read(spark, root, "player_hands").select("hand_id").distinct()
-    added = W.merge_batch(spark, root, hands_of(marked.where("not loaded")).join(known, "hand_id", "left_anti"))
-    W.write_table(M.update_manifest(arch, manifest), W.table(root, "manifest"))
-    return added.select(*FACT_COLUMNS)
-
-
-def append_new_facts(spark, tables_dir, stored: DataFrame | None = None):
+    home = open_warehouse(spark, warehouse)
+    return load_changes(home, archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest"), ("ring",)).read("player_hands")
+
+
+REPORTED = ["hands", "player_hands", "entries", "players", "hourly"]
+
+
+def update_warehouse(spark, tables_dir, warehouse: str | None = None):
+    """Bring a warehouse up to date with a grown archive; what each pass added to each table, and the rows in all.
+
+    An empty warehouse takes two passes: the text that the input manifest
+    vouches for, then the rest. Each further call is one pass over what is new.
+    """
+    home = open_warehouse(spark, warehouse)
+    load_changes(home, archive(spark, tables_dir), read_table(spark, tables_dir, "load_manifest"))
+    return home.commits().select("pass", "added", F.explode("total").alias("table_name", "total")).where(
+        F.col("table_name").isin(REPORTED)).select(
+        "pass", "table_name", F.coalesce(F.col("added")[F.col("table_name")], F.lit(0)).alias("added"), "total")
+
+
+def load_history_folder(spark, folder: str, warehouse: str | None = None):
+    """Load a folder tree of text files: per file its records, those accepted and rejected, and the rows it gave.
+
+    Files whose size and time are as the warehouse last read them are not
+    opened again and are not reported.
+    """
+    home = open_warehouse(spark, warehouse)
+    known = home.read("manifest").select(F.col("path").alias("file"), F.col("pos").alias("size"), "modified_at")
+    changed = A.list_dir(spark, folder).join(known, ["file", "size", "modified_at"], "left_anti").checkpoint()
+    step = home.begin("folder")
+    read = A.read_records_dir(spark, folder, changed)
+    parsed, blocks = step.load_ring(read), step.load_tournaments(read)
+    step.add_players(step.read("player_hands"), step.read("entries"))
+    step.write("manifest", changed.select(F.col("file").alias("path"), F.lit(None).cast("string").alias("md5"),
+                                          F.col("size").alias("pos"), "modified_at"))
+    step.commit()
+
+    judged = parsed.select("path", F.col("reason").isNull().alias("ok")).union(blocks.select("path", "ok"))
+    counts = judged.groupBy("path").agg(F.count("*").alias("records"), F.count_if("ok").alias("accepted"))
+    rows = (step.read("hands").select("path", F.size("seats").alias("n")).union(step.read("entries").select("path", F.lit(1)))
+            .groupBy("path").agg(F.sum("n").alias("rows_loaded")))
+    files = changed.select("path", A.file_kind(F.col("path")).alias("kind")).distinct()
+    return (files.join(counts, "path", "left").join(rows, "path", "left").fillna(0)
+            .select("path", "kind", "records", "accepted", (F.col("records") - F.col("accepted")).alias("rejected"), "rows_loaded"))
+
+
+def append_new_facts(spark, tables_dir, warehouse: str | None = None):
     """Stored facts plus the incoming keys they lack (seat_results is the batch)."""
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
-    if stored is not None:
-        W.write_table(W.with_date(stored.select(*FACT_COLUMNS), "played_at"),
-                 W.table(root, "player_hands"), partition="date")
-    W.append_facts(spark, root, read_table(spark, tables_dir, "seat_results"))
-    return W.read(spark, root, "player_hands").select(
+    home = open_warehouse(spark, warehouse)
+    W.append_facts(home, read_table(spark, tables_dir, "seat_results"))
+    return home.read("player_hands").select(
         "hand_id", "player", "played_at", "small_blind", "big_blind", "limit_type", "game_type",
         "seat_type", "seat", "net", "wtsd", "wd", "wsd", *[c for c in FACT_COLUMNS if c in R.FLAGS])
 
@@ -267,23 +305,18 @@ def append_new_facts(spark, tables_dir, stored: DataFrame | None = None):
 def merge_hourly(spark, tables_dir, split_at: str = MERGE_SPLIT):
     """Fold the facts played from ``split_at`` on into a warehouse holding the
     earlier ones; returns the whole hourly rollup, equal to a rebuild."""
-    use_utc(spark)
-    shared_dir(spark)
-    root = fresh_dir(spark, "warehouse")
+    home = open_warehouse(spark, None)
     facts = read_table(spark, tables_dir, "seat_results")
     cut = F.to_timestamp(F.lit(split_at))
-    earlier = facts.where(F.col("played_at") < cut)
-    W.append_facts(spark, root, earlier)
-    W.build_hourly(spark, root)
-    W.merge_batch(spark, root, facts.where(F.col("played_at") >= cut))
-    return W.read(spark, root, "hourly").select(*HOURLY_COLUMNS)
+    W.append_facts(home, facts.where(F.col("played_at") < cut))
+    W.append_facts(home, facts.where(F.col("played_at") >= cut))
+    return home.read("hourly")
 
 
 def continuous_ring_load(spark, tables_dir):
     """The archive read as a file stream and folded into a warehouse batch by
     batch; returns the hourly rollup once every file has been processed."""
     use_utc(spark)
-    shared_dir(spark)
     run = fresh_dir(spark, "continuous")
     SL.run_load(spark, stream_path(tables_dir, "archive_files"), f"{run}/warehouse", f"{run}/checkpoint")
-    return W.read(spark, f"{run}/warehouse", "hourly").select(*HOURLY_COLUMNS)
+    return W.Warehouse(spark, f"{run}/warehouse").read("hourly")

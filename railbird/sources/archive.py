@@ -1,13 +1,19 @@
 """The captured text archive: routing files by name and splitting them into records.
 
 An archive is a DataFrame of ``(path, content[, modified_at])``, one row per
-file, whether it comes from the ``archive_files`` table or from a folder of
-text files read with :func:`read_archive_dir`.
+file, or a folder tree of text files. Files in a folder are split where lines
+are blank while they are read, so many tasks share a huge one.
+
+This library files text by columns: ``date=2024-01-05/file_name=Table 7.txt/``
+holds the parts of one file. Such a file's path is ``2024-01-05/Table 7.txt``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A tournament result file is 'TH' followed at once by a date yyyy?mm?dd.
@@ -17,20 +23,72 @@ TOURNAMENT_FILE = r"^TH\d{4}\D\d{2}\D\d{2}"
 RING_SPAN = r"(?sm)^(Hand #.*?^Rake \([^\n]*)"
 
 
+def decoded(escaped: Column) -> Column:
+    """Text with %XX escapes; unlike in a query string, a plus stays a plus."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def path_below(root: str) -> Column:
+    """The path of the file being read, from ``root`` on, as this library's users know it."""
+    folder = urlparse(root).path.rstrip("/") + "/"
+    whole = decoded(F.col("_metadata.file_path"))
+    inner = F.substring(whole, F.instr(whole, folder) + len(folder), F.length(whole))
+    folders = F.split(F.regexp_replace(inner, "/[^/]*$", ""), "/")
+    filed = F.array_join(F.transform(folders, lambda f: decoded(F.regexp_replace(f, "^[^=]*=", ""))), "/")
+    return F.when(inner.rlike("(^|/)file_name=[^/]*/[^/]*$"), filed).otherwise(inner)
+
+
 def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` (recursively) as one archive row per file."""
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    return df.select(
-        F.url_decode(F.col("_metadata.file_path")).alias("path"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    return df.select(path_below(root).alias("path"), F.col("value").alias("content"),
+                     F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
+def list_dir(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``file``, ``size`` and ``modified_at`` of every text file under ``root``; none is opened.
+
+    ``file`` is the part that lies in storage; only files filed by this library have several.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.txt").load(root)
+            .select(path_below(root).alias("path"), F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"),
+                    F.col("modificationTime").alias("modified_at")).where(F.col("path").endswith(".txt")))
+
+
+# So many files are opened by name; beyond that, the whole folder is read and other files' rows are dropped.
+MOST_NAMED = 10_000
+
+
+def read_records_dir(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
+    """Records of the text files under ``root``, as :func:`split_records` gives them; of ``files`` only, if given."""
+    paths = [root]
+    if files is not None:
+        named = [row["file"] for row in files.select(decoded(F.col("file")).alias("file")).limit(MOST_NAMED + 1).collect()]
+        if not named:
+            return spark.createDataFrame([], "path string, record_no int, kind string, text string")
+        if len(named) <= MOST_NAMED:
+            paths, files = [re.sub(r"([][{}*?\\])", r"\\\1", name) for name in named], None
+    text = spark.read.text(paths, lineSep="\n\n", recursiveFileLookup=True, pathGlobFilter="*.txt").where("value != ''")
+    # Pieces of a file are in order within a split, and splits by where they start.
+    pieces = text.select(path_below(root).alias("path"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"), "value")
+    if files is not None:
+        pieces = pieces.join(files.select("file"), "file", "left_semi")
+    kind = file_kind(F.col("path"))
+    kept = (pieces.select("path", "file", "split", "at", kind.alias("kind"), F.posexplode(blocks(F.col("value"))).alias("pos", "text"))
+            .withColumn("text", F.when(F.col("kind") == "ring", F.regexp_extract("text", RING_SPAN, 1)).otherwise(F.col("text")))
+            .where("text != '' and kind != 'ignored'"))
+    place = ["path", "file", "split"]
+    earlier = Window.partitionBy("path").orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
+    before = kept.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    number = F.row_number().over(Window.partitionBy(*place).orderBy("at", "pos"))
+    return kept.withColumn("n", number).join(before, place).select(
+        "path", (F.col("before") + F.col("n")).cast("int").alias("record_no"), "kind", "text")
 
 
 def file_name(path) -> "F.Column":
-    """The last part of a path; of files that this library exported, the name in their ``file_name=`` folder."""
-    exported = F.regexp_extract(path, r"(?:^|/)file_name=([^/]*)/[^/]*$", 1)
-    return F.when(exported != "", F.url_decode(exported)).otherwise(F.regexp_extract(path, r"([^/]*)$", 1))
+    """The last part of a path."""
+    return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
 def file_kind(path) -> "F.Column":

@@ -1,39 +1,31 @@
 """Continuous archive load: facts and the hourly rollup kept current as files arrive.
 
 Archive files (one row per file: path, content, modified_at) are read as a
-file stream. Each micro-batch is parsed like a full load and folded into the
-warehouse with ``foreachBatch``: facts of hands whose id is not stored yet
-are appended, then the hourly rows of every date the batch touched are
-recomputed from the stored facts. There is no watermark: a late hand simply
-refreshes its own old hour. The batch's touched dates are taken before the
-anti-join, so a batch replayed after a stop still refreshes its hours, and
-re-appending nothing keeps it from counting a hand twice.
+file stream. Each micro-batch is one pass of the warehouse: facts of hands
+whose id is not stored yet are added, with what they add to the rollup. There
+is no watermark: a late hand adds to its own old hour. A pass is stored whole
+or not at all, under the number of its batch, so a batch that runs again after
+a stop is not counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from railbird.operators import hands as H
 from railbird.plans import warehouse as W
-from railbird.schemas import FACT_COLUMNS
 from railbird.sources.archive import split_records
 
 ARCHIVE_SCHEMA = "path string, content string, modified_at timestamp"
+# The setting under which Spark names the query whose batch is being processed; it outlasts restarts.
+QUERY_ID = "sql.streaming.queryId"
 
 
-def fold_batch(spark: SparkSession, root: str, files: DataFrame) -> None:
-    """Fold one batch of archive files into the warehouse at ``root``."""
-    load = W.ring_load(split_records(files))
-    hands = load.hands.drop("text").checkpoint(eager=True)
-    touched = hands.select(F.to_date("played_at").alias("date")).distinct()
-    if W.exists(spark, root, "player_hands"):
-        known = W.read(spark, root, "player_hands").select("hand_id").distinct()
-        hands = hands.join(known, "hand_id", "left_anti")
-    facts = H.player_hands(hands).select(*FACT_COLUMNS)
-    W.append_facts(spark, root, facts)
-    W.refresh_hourly(spark, root, touched)
+def fold_batch(root: str, files: DataFrame, batch_id: int) -> None:
+    """Load one batch of archive files into the warehouse at ``root``, unless it is stored already."""
+    home = W.Warehouse(files.sparkSession, root)
+    query = files.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+    if not home.has_batch(query, batch_id):
+        W.load_archive(home, split_records(files), source=query, batch=batch_id, kinds=("ring",))
 
 
 def run_load(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -50,7 +42,7 @@ def run_load(spark: SparkSession, source: str, root: str, checkpoint: str,
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source)
     query = (stream.writeStream
-             .foreachBatch(lambda batch, _batch_id: fold_batch(batch.sparkSession, root, batch))
+             .foreachBatch(lambda batch, batch_id: fold_batch(root, batch, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -1,4 +1,4 @@
-"""Loading from folders, across runs and past odd input, with answers worked out by hand."""
+"""Loading from folders, across runs and stops, and past odd input, with answers worked out by hand."""
 
 import os
 import tempfile
@@ -14,6 +14,7 @@ from railbird.schemas import read_table
 from railbird.sources import archive as A
 from railbird.sources import manifest as M
 from railbird.sources import packets as P
+from tests.worked_hands import NETS, hand_text
 
 
 def _rows(df):
@@ -53,11 +54,11 @@ def test_increment_ends_equal_to_a_rebuild_and_replays_add_nothing(spark, small_
     rebuilt = f"{scratch_dir}/rebuilt"
     hourly = loads.rebuild_warehouse(spark, small_tables, rebuilt)
     key = ["hand_id", "player"]
-    assert _rows(W.read(spark, root, "player_hands").select(key)) == _rows(W.read(spark, rebuilt, "player_hands").select(key))
-    before = _rows(W.read(spark, root, "hourly"))
-    assert _rows(W.read(spark, root, "hourly").select(hourly.columns)) == _rows(hourly)
+    assert _rows(W.Warehouse(spark, root).read("player_hands").select(key)) == _rows(W.Warehouse(spark, rebuilt).read("player_hands").select(key))
+    before = _rows(W.Warehouse(spark, root).read("hourly"))
+    assert _rows(W.Warehouse(spark, root).read("hourly").select(hourly.columns)) == _rows(hourly)
     assert loads.incremental_ring_load(spark, small_tables, root).count() == 0
-    assert _rows(W.read(spark, root, "hourly")) == before
+    assert _rows(W.Warehouse(spark, root).read("hourly")) == before
 
 
 def test_cut_inside_a_character(spark):
@@ -88,3 +89,111 @@ def test_tournament_names_keep_colons_and_spaces(spark):
     packets = P.read_packets(spark.createDataFrame(raw, "seq long, payload string").withColumn("received_at", F.current_timestamp()))
     found = FD.tournament_attributes(packets).first()
     assert (found["name"], str(found["fee"])) == (" Sat 12:30 Turbo #1 ", "1.00")
+
+
+# One made-up tournament of three players.
+RESULTS = "".join(f"{label}: {value};\n" for label, value in zip(T.HEADER_LABELS, [
+    "Daily #1", "Daily", "2024-01-02 03:04", "9", "NL", "HE", "10", "1", "0", "1", "1", "0", "0", "0"])) + "Player: ann,1,20;eve,2,0;cy,3,0;;"
+
+
+def _file(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+        out.write(text)
+
+
+def _tables(home):
+    return {name: _rows(home.read(name)) for name in ("hand_ids", "player_hands", "hourly", "entries", "players")}
+
+
+def test_folder_loads_pass_by_pass(spark, scratch_dir):
+    folder, root = f"{scratch_dir}/hands", f"{scratch_dir}/warehouse"
+    day = f"{folder}/2015-01-05"
+    _file(day, "2015-01-05 HH NLHE 6max 12 #1.txt", hand_text(1) + "\n\nno hand\n\n" + hand_text(2, "nothing happens\nRake (0)") + "\n\n")
+    _file(folder, "TH2024-01-02.txt", RESULTS + "\n\nName: cut off;\n")
+    _file(folder, "notes.txt", "nothing")
+    _file(folder, "server.log", hand_text(6))
+    first = loads.load_history_folder(spark, folder, root)
+    assert sorted(map(tuple, first.collect())) == [
+        ("2015-01-05/2015-01-05 HH NLHE 6max 12 #1.txt", "ring", 2, 1, 1, 4),
+        ("TH2024-01-02.txt", "tournament", 2, 1, 1, 3), ("notes.txt", "ring", 0, 0, 0, 0)]
+    home = W.Warehouse(spark, root)
+    assert {(r["seat"], float(r["net"])) for r in home.read("player_hands").collect()} == set(NETS[1].items())
+    assert [r["reason"] for r in home.read("quarantine").collect()] == ["no_hole_cards"]
+
+    # A repeated hand and a new one arrive in a new file; nothing else is opened again.
+    _file(day, "late {1}+ [x].txt", hand_text(1) + "\n\n" + hand_text(3))
+    again = loads.load_history_folder(spark, folder, root)
+    assert sorted(map(tuple, again.collect())) == [("2015-01-05/late {1}+ [x].txt", "ring", 2, 2, 0, 4)]
+    assert loads.load_history_folder(spark, folder, root).count() == 0
+    assert home.read("player_hands").count() == 8
+    assert {r["player"] for r in home.read("players").collect()} == {"ann", "bob", "cy", "dee", "eve"}
+
+
+def test_one_file_is_split_at_blank_lines_in_order(spark, scratch_dir):
+    # Made-up records; the file is read in many small splits.
+    texts = [f"Hand #{i}-1\n{'x' * (i % 50 + 1)}\nRake (0)" for i in range(3000)]
+    _file(scratch_dir, "big.txt", "\n \n\n".join(texts[:1500]) + "\n\n" + "\n\n\n".join(texts[1500:]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        records = A.read_records_dir(spark, scratch_dir)
+        found = {r["record_no"]: r["text"] for r in records.collect()}
+        assert spark.read.text(scratch_dir, lineSep="\n\n").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == dict(enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("stop_at", ["hourly", "commit"])
+def test_a_stopped_pass_changes_nothing(spark, scratch_dir, monkeypatch, stop_at):
+    root = f"{scratch_dir}/warehouse"
+    ring = lambda *numbers: spark.createDataFrame([("a.txt", i, "ring", hand_text(n)) for i, n in enumerate(numbers)],
+                                                  "path string, record_no int, kind string, text string")
+    manifest = spark.createDataFrame([("a.txt", "digest", 9, None)], W.SCHEMAS["manifest"])
+    home = W.Warehouse(spark, root)
+    W.load_archive(home, ring(1), kinds=("ring",))
+    before = _tables(home)
+
+    write, commit = W.Pass.write, W.Pass.commit
+    def stopping_write(self, name, *args, **kwargs):
+        written = write(self, name, *args, **kwargs)
+        if name == stop_at:
+            raise InterruptedError(name)
+        return written
+    def stopping_commit(self):
+        if stop_at == "commit":
+            raise InterruptedError("commit")
+        commit(self)
+    monkeypatch.setattr(W.Pass, "write", stopping_write)
+    monkeypatch.setattr(W.Pass, "commit", stopping_commit)
+    with pytest.raises(InterruptedError):
+        W.load_archive(home, ring(1, 2), manifest, kinds=("ring",))
+    assert _tables(home) == before and home.read("manifest").count() == 0
+
+    monkeypatch.undo()
+    W.load_archive(home, ring(1, 2), manifest, kinds=("ring",))
+    whole = W.Warehouse(spark, f"{scratch_dir}/whole")
+    W.load_archive(whole, ring(1, 2), manifest, kinds=("ring",))
+    assert _tables(home) == _tables(whole)
+
+
+def test_manifest_covers_only_loaded_text(spark, small_tables, scratch_dir):
+    root = f"{scratch_dir}/warehouse"
+    assert loads.update_manifest(spark, small_tables, root).count() > 0
+    home = W.Warehouse(spark, root)
+    stored = home.read("player_hands").count()
+    report = loads.update_warehouse(spark, small_tables, root)
+    added = {(r["pass"], r["table_name"]): (r["added"], r["total"]) for r in report.collect()}
+    assert len(added) == 15 and all(added[3, name] == (0, added[2, name][1]) for name in loads.REPORTED)
+    assert added[2, "player_hands"][1] == stored == loads.load_ring_archive(spark, small_tables).count()
+
+
+def test_known_hands_read_only_their_ranges(spark, scratch_dir):
+    home = W.Warehouse(spark, scratch_dir)
+    step = home.begin()
+    step.write("hand_ids", spark.range(0, 5_000_000, 1000).withColumnRenamed("id", "hand_id"))
+    step.commit()
+    near = home.known_hands(spark.createDataFrame([(5,), (2_100_000,), (3_200_000,)], "hand_id long"))
+    assert near.agg(F.max("hand_id")).first()[0] < 4 << 20
+    assert near.where(F.col("hand_id").between(1 << 20, (2 << 20) - 1)).count() == 0
