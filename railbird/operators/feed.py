@@ -119,7 +119,12 @@ def export_hands(packets: DataFrame, hands: DataFrame) -> DataFrame:
 def write_hand_files(packets: DataFrame, hands: DataFrame, root: str) -> None:
     """Append captured hands as text, filed in folders by capture date and file name.
     Each record is one hand followed by a blank line."""
-    timed = first_line_times(packets, hands).select(
+    file_hands(first_line_times(packets, hands), root)
+
+
+def file_hands(hands: DataFrame, root: str) -> None:
+    """Append hands whose first line has a capture time as text files."""
+    timed = hands.select(
         F.to_date("received_at").cast("string").alias("date"),
         export_file_name(F.col("table")).alias("file_name"),
         "first_seq", F.concat("text", F.lit("\n")).alias("value"))
@@ -270,16 +275,18 @@ def _after(label: str) -> Column:
     return F.trim(F.regexp_extract("line", r"^" + label + r":\s*(.*)$", 1))
 
 
-def tournament_attributes(packets: DataFrame) -> DataFrame:
-    """Latest known attributes per tournament name from lobby info lines."""
-    lines = info_lines(packets)
+ATTRIBUTES = ["gtd", "mtt", "sng", "scheduled", "seats", "limit_type", "game_type", "buy_in", "fee"]
+
+
+def attribute_values(lines: DataFrame) -> DataFrame:
+    """Info lines with a column per attribute, null where the line doesn't tell it."""
     limit, game = game_codes(_after("Game"))
     buy_in, fee = split_buy_in(_after("Buy in"))
     def is_line(label: str) -> Column:
         return F.col("line").startswith(label + ":")
 
-    values = lines.select(
-        "name", "seq", "idx",
+    return lines.select(
+        "*",
         F.when(is_line("Prize bonus"), F.col("line").contains("guaranteed")).alias("gtd"),
         F.when(is_line("Tables"), _after("Tables").try_cast("int") > 1).alias("mtt"),
         F.when(is_line("Start when full"), _after("Start when full") == "Yes").alias("sng"),
@@ -290,14 +297,31 @@ def tournament_attributes(packets: DataFrame) -> DataFrame:
         F.when(is_line("Buy in"), buy_in).alias("buy_in"),
         F.when(is_line("Buy in"), fee).alias("fee"),
     )
-    attrs = ["gtd", "mtt", "sng", "scheduled", "seats", "limit_type", "game_type", "buy_in", "fee"]
-    latest = values.groupBy("name").agg(*[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("seq", "idx"))).alias(c) for c in attrs])
+
+
+def latest_attributes(lines: DataFrame, *key: str) -> DataFrame:
+    """The latest value of each attribute per ``key``."""
+    return attribute_values(lines).groupBy(*key).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("seq", "idx"))).alias(c) for c in ATTRIBUTES])
+
+
+def telling_lines(lines: DataFrame) -> DataFrame:
+    """Per name, only the lines that tell the latest value of some attribute."""
+    values = attribute_values(lines)
+    latest = values.groupBy("name").agg(F.array(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("seq", "idx", "line"))) for c in ATTRIBUTES]).alias("told"))
+    return latest.select("name", F.inline(F.array_distinct(F.filter("told", lambda line: line.isNotNull()))))
+
+
+def tournament_attributes(packets: DataFrame) -> DataFrame:
+    """Latest known attributes per tournament name from lobby info lines."""
+    lines = info_lines(packets)
+    latest = latest_attributes(lines, "name")
     prizes = prize_lines(lines).groupBy("name", "rank").agg(
         F.max_by("amount", F.struct("seq", "idx")).alias("amount"))
     prize_map = prizes.groupBy("name").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("rank", "amount")))).alias("prizes"))
-    return latest.join(prize_map, "name", "left").select("name", *attrs, "prizes")
+    return latest.join(prize_map, "name", "left").select("name", *ATTRIBUTES, "prizes")
 
 
 PLACE = r"^Place #(\d+):\s*([0-9.]+)"
@@ -385,8 +409,11 @@ def active_tournaments(packets: DataFrame, kept_finishes: DataFrame) -> DataFram
 
 
 def result_text(kept: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Render each kept finish as a result block in the archive's format."""
-    j = kept.join(attributes.drop("prizes"), "name", "left")
+    """Render each kept finish as a result block in the archive's format.
+
+    ``attributes`` are per name, or per name and ``finish_seq``.
+    """
+    j = kept.join(attributes.drop("prizes"), [c for c in ("name", "finish_seq") if c in attributes.columns], "left")
 
     def flag(c: str) -> Column:
         return F.when(F.coalesce(F.col(c), F.lit(False)), F.lit("1")).otherwise(F.lit("0"))

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railbird.operators import feed as FD
+from railbird.plans.warehouse import Warehouse
 from railbird.schemas import read_table, stream_path
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import packets as P
 from railbird.streaming import capture as SC
+from railbird.streaming import live
 
 
 def raw_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +143,16 @@ def capture_ring_hands(spark, tables_dir):
     SC.run_capture(spark, stream_path(tables_dir, "feed_packets"), rakeless(spark, tables_dir), f"{run}/hands",
                    f"{run}/checkpoint")
     return spark.read.schema(SC.HAND_SCHEMA).parquet(f"{run}/hands")
+
+
+def live_feed_load(spark, tables_dir, warehouse: str | None = None, checkpoint: str | None = None):
+    """The packet feed loaded as it arrives; returns the facts of its ring hands.
+
+    With the warehouse and checkpoint folders of an earlier call, it goes on where that one ended.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    root = warehouse or fresh_dir(spark, "warehouse")
+    live.run_feed(spark, stream_path(tables_dir, "feed_packets"), rakeless(spark, tables_dir), root,
+                  checkpoint or fresh_dir(spark, "feed"))
+    return live.feed_facts(Warehouse(spark, root))
