@@ -24,6 +24,8 @@ from railbird.sources.packets import packet_rows
 SEQ_CHUNK = 1 << 16
 # A finish less than this many seconds after the previous finish of the same name is a repeat.
 DUPLICATE_FINISH_SECONDS = 30
+# Players at a ring table from which on it counts as active.
+ACTIVE_FROM = 2
 HAND_START = "Hand #"
 HAND_END = "Rake ("
 NO_RAKE_LINE = "Rake (0)"
@@ -165,7 +167,7 @@ def active_tables(packets: DataFrame) -> DataFrame:
                      F.col("item")["Players"].try_cast("int").alias("players"))
              .where(F.col("table").isNotNull() & F.col("players").isNotNull()))
     w = Window.partitionBy("table").orderBy("seq", "idx")
-    active = F.col("players") >= 2
+    active = F.col("players") >= ACTIVE_FROM
     prev = F.coalesce(F.lag(active).over(w), F.lit(False))
     return (items.select("table", "seq", active.alias("active"), prev.alias("prev"))
             .where(F.col("active") != F.col("prev"))
@@ -217,6 +219,12 @@ def feed_coverage(packets: DataFrame, as_of="2024-07-01 00:00:00") -> DataFrame:
     return tables.withColumn("place", F.row_number().over(Window.orderBy("coverage_pct", "table")).cast("int"))
 
 
+def feed_of(payload: Column) -> Column:
+    """Which feed a packet belongs to; null for others."""
+    command = F.regexp_extract(payload, r"(?:^|&)Command=([^&]*)", 1)
+    return F.create_map(*[F.lit(x) for pair in FEED_OF_COMMAND.items() for x in pair])[command]
+
+
 def feed_stalls(raw_packets: DataFrame, gap_seconds: int = 120, bucket: str = "minute") -> DataFrame:
     """Intervals longer than ``gap_seconds`` in which a feed produced nothing.
 
@@ -224,11 +232,7 @@ def feed_stalls(raw_packets: DataFrame, gap_seconds: int = 120, bucket: str = "m
     spans buckets pairs each bucket's first arrival with the latest arrival of
     all earlier buckets, from a small table of one row per (feed, bucket).
     """
-    command = F.regexp_extract("payload", r"(?:^|&)Command=([^&]*)", 1)
-    feed = None
-    for cmd, name in FEED_OF_COMMAND.items():
-        feed = F.when(command == cmd, F.lit(name)) if feed is None else feed.when(command == cmd, F.lit(name))
-    times = (raw_packets.select(feed.alias("feed"), "received_at").where(F.col("feed").isNotNull())
+    times = (raw_packets.select(feed_of(F.col("payload")).alias("feed"), "received_at").where(F.col("feed").isNotNull())
              .withColumn("_b", F.date_trunc(bucket, "received_at")))
     w = Window.partitionBy("feed", "_b").orderBy("received_at")
     inner = times.select("feed", F.lag("received_at").over(w).alias("stall_start"),

@@ -16,7 +16,7 @@ from railbird.schemas import read_table, stream_path
 from railbird.session import fresh_dir, shared_dir, use_utc
 from railbird.sources import packets as P
 from railbird.streaming import capture as SC
-from railbird.streaming import live
+from railbird.streaming import live, watch
 
 
 def raw_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,10 @@ def export_tournaments(spark, tables_dir):
 
 
 def active_tables(spark, tables_dir):
-    return FD.active_tables(packets(spark, tables_dir))
+    """Open and close events of ring tables, from the packet table read as a stream that keeps the active set as state."""
+    use_utc(spark)
+    run = fresh_dir(spark, "tables")
+    return watch.run_table_events(spark, stream_path(tables_dir, "feed_packets"), f"{run}/events", f"{run}/checkpoint")
 
 
 def online_players(spark, tables_dir):
