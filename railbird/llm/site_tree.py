@@ -56,6 +56,10 @@ NOISE_NAMES = {
 # Names that mark the top of a page, but inside an article its title.
 TOP_NAMES = {"banner", "header", "masthead"}
 MAIN_TAGS = {"article", "main"}
+# Their ids are anchors of sections, not names of page furniture.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements nested deeper than this belong to the node above them.
+DEEPEST_NODE = 64
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
     "label", "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -80,7 +84,7 @@ class PageBlocks(HTMLParser):
     """Splits a page into blocks of text: ``blocks`` has (path, state, text) in page order.
 
     State is ``main`` inside an article, ``noise`` inside page furniture,
-    ``named`` where only a name outside any article says so, ``hidden`` where
+    ``named`` where only a name or a form outside any article says so, ``hidden`` where
     nothing is shown, and ``open`` elsewhere. The step of an element with a
     doubtful name ends in a question mark.
     """
@@ -94,6 +98,11 @@ class PageBlocks(HTMLParser):
         self.close()
         self.end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>``, which means nothing in a page, whatever it holds."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pending).split())
         self.pending = []
@@ -109,7 +118,8 @@ class PageBlocks(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        compounds = [re.findall(r"[a-z0-9]+", name) for key, value in attrs if key in ("class", "id", "role") and value
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        compounds = [re.findall(r"[a-z0-9]+", name) for key, value in attrs if key in naming and value
                      for name in value.lower().split()]
         names = {word for words in compounds for word in words}
         inline = tag in INLINE_TAGS
@@ -142,13 +152,13 @@ class PageBlocks(HTMLParser):
             state = above.state
         elif tag in HIDDEN_TAGS or any(k == "hidden" for k, _ in attrs):
             state = "hidden"
-        elif by_tag or by_name and above.state == "main":
+        elif above.state != "main" and (tag == "form" or by_name and not by_tag):
+            state = "named"  # may wrap the whole page, so an article inside counts
+        elif by_tag or by_name:
             state = "noise"
-        elif by_name:
-            state = "named"
         else:
             state = "main" if tag in MAIN_TAGS else above.state
-        label = above.path if inline and not doubt else f"{above.path}/{'.'.join([tag, *sorted(names)])}{doubt}"
+        label = above.path if inline and not doubt or len(self.stack) > DEEPEST_NODE else f"{above.path}/{'.'.join([tag, *sorted(names)])}{doubt}"
         self.stack.append(_Element(tag, label, state))
 
     def handle_endtag(self, tag: str) -> None:

@@ -22,6 +22,17 @@ def test_article_without_furniture(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_odd_pages_stop_nothing_and_lose_nothing(spark):
+    # Made-up broken and unusual markup.
+    wrapped = "<body><form><div>Menu</div><article><h2 id='search'>How to search</h2><p>Text<form>Mail us</form></article></form></body>"
+    deep = "<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>end</article>"
+    rows = [(i, "http://a.org/", html, None, None) for i, html in enumerate([
+        "<p>a<![foo bar]]>b", "<p>a<![if !IE]>b<![endif]>c", "<p>a<![CDATA[x]]>b", "a<![", "<p>a<!doctype <x>b", "a<", wrapped, deep])]
+    found = _texts(spark, rows)
+    assert [found[0], found[1], found[6], found[7]] == ["ab", "abc", "How to search Text", "deep end"]
+    assert all(found[i].startswith("a") for i in range(6))
+
+
 def test_repeated_branch_of_a_site_is_removed(spark):
     page = lambda i: f"<body><div class='x1'>Made with care by us</div><div class='x2'><p>Story {i}</p><p>of day {i}</p></div></body>"
     rows = [(i, f"https://Site.org/{i}?q", page(i), None, None) for i in range(30)]
