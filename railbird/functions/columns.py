@@ -93,10 +93,10 @@ def split_buy_in(text) -> tuple[Column, Column]:
 
 
 def game_codes(words) -> tuple[Column, Column]:
-    """Long game names to limit and game codes; Hi-Lo is tested before plain Omaha."""
+    """Game names such as "No Limit Hold'em" or "PL Omaha" to limit and game codes; Hi-Lo is tested before plain Omaha."""
     w = F.lower(_col(words))
-    limit = (F.when(w.contains("no limit"), F.lit("NL"))
-             .when(w.contains("pot limit"), F.lit("PL"))
+    limit = (F.when(w.rlike(r"\bno limit\b|\bnl\b"), F.lit("NL"))
+             .when(w.rlike(r"\bpot limit\b|\bpl\b"), F.lit("PL"))
              .when(w.contains("limit"), F.lit("L")))
     game = (F.when(w.contains("hi-lo") | w.contains("hi/lo") | w.contains("hi lo"), F.lit("O8"))
             .when(w.contains("omaha"), F.lit("O"))

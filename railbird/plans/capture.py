@@ -68,12 +68,12 @@ def assemble_rakeless(spark, tables_dir):
     return FD.assemble(packets(spark, tables_dir), rakeless(spark, tables_dir), only_rakeless=True)
 
 
-def export_hands(spark, tables_dir):
-    """Captured hands filed as text by capture date and table; returns one row per file."""
+def export_hands(spark, tables_dir, folder: str | None = None):
+    """Captured hands added to text files by capture date and table in ``folder``; returns one row per file of this run."""
     shared_dir(spark)
     pk = packets(spark, tables_dir)
     hands = FD.assemble(pk, rakeless(spark, tables_dir)).checkpoint(eager=True)
-    FD.write_hand_files(pk, hands, fresh_dir(spark, "hand-files"))
+    FD.write_hand_files(pk, hands, folder or fresh_dir(spark, "hand-files"))
     return FD.export_hands(pk, hands)
 
 
@@ -100,12 +100,12 @@ def capture_tournament_finishes(spark, tables_dir):
     return FD.finish_rows(kept)
 
 
-def export_tournaments(spark, tables_dir):
-    """Captured results rendered in the archive's result format, filed by day."""
+def export_tournaments(spark, tables_dir, folder: str | None = None):
+    """Captured results rendered in the archive's result format and added to daily files in ``folder``."""
     pk = tournament_packets(spark, tables_dir)
     kept = FD.dedupe_finishes(FD.finished_tournaments(pk)).checkpoint(eager=True)
     blocks = FD.result_text(kept, FD.tournament_attributes(pk)).checkpoint(eager=True)
-    FD.write_result_files(blocks, fresh_dir(spark, "result-files"))
+    FD.write_result_files(blocks, folder or fresh_dir(spark, "result-files"))
     return blocks
 
 

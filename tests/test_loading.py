@@ -78,10 +78,13 @@ def test_result_block_with_a_bad_item_is_left_out(spark):
 
 
 def test_written_result_files_load_back(spark, small_tables, scratch_dir):
-    blocks = capture.export_tournaments(spark, small_tables)
-    FD.write_result_files(blocks, f"{scratch_dir}/results")
+    blocks = capture.export_tournaments(spark, small_tables, f"{scratch_dir}/results")
     back = A.split_records(A.read_archive_dir(spark, f"{scratch_dir}/results")).where(F.col("kind") == "tournament")
     assert back.count() == blocks.count() > 0
+    FD.write_result_files(blocks, f"{scratch_dir}/results")  # a second run adds to the same files
+    again = A.read_records_dir(spark, f"{scratch_dir}/results")
+    assert again.count() == 2 * blocks.count()
+    assert again.select("path").distinct().count() == back.select("path").distinct().count()
 
 
 def test_tournament_names_keep_colons_and_spaces(spark):
