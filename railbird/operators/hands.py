@@ -307,7 +307,7 @@ def rejects_by_reason(parsed: DataFrame) -> DataFrame:
 def position_results(hands: DataFrame) -> DataFrame:
     """Per player, number of seats and position (0 is the dealer, then by rising seat): hands, net and style rates."""
     occupied = F.array_sort(F.transform("seats", lambda s: s["seat"]))
-    own = player_hands(hands).join(hands.select("hand_id", "dealer_seat", occupied.alias("occupied")), "hand_id")
+    own = player_hands(hands.withColumn("occupied", occupied), keep=("dealer_seat", "occupied"))
     players = F.size("occupied")
     place = F.pmod(F.array_position("occupied", F.col("seat")) - F.array_position("occupied", F.col("dealer_seat")), players)
     in_blinds = F.when(F.col("big_blind") == 0, 0.0).otherwise(F.col("net").cast("double") / F.col("big_blind").cast("double"))
@@ -458,12 +458,12 @@ def _raise_response_seat(tail: Column) -> Column:
     return F.when(first["verb"] == "R", first["seat"])
 
 
-def player_hands(hands: DataFrame) -> DataFrame:
-    """One fact row per seat line of every hand: net, showdown flags and the 14 flags."""
+def player_hands(hands: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per seat line of every hand: net, showdown flags and the 14 flags, and the hand's columns ``keep``."""
     pre = F.filter("actions", lambda a: a["street"] == "preflop")
     raise_pos = F.transform(F.filter(pre, lambda a: a["verb"] == "R"), lambda a: a["pos"])
     anchors = settle(hands.select(
-        *HAND_COLUMNS, "seats", "posts", "actions", "payouts", "shown", "has_showdown",
+        *HAND_COLUMNS, *keep, "seats", "posts", "actions", "payouts", "shown", "has_showdown",
         F.get(raise_pos, 0).alias("r1"), F.get(raise_pos, 1).alias("r2"),
     ))
     pre = F.filter("actions", lambda a: a["street"] == "preflop")
@@ -545,6 +545,7 @@ def player_hands(hands: DataFrame) -> DataFrame:
         flag(is_seat("f_cbet_seat")).alias("f_cbet"),
         flag(is_seat("c_cbet_seat")).alias("c_cbet"),
         flag(is_seat("r_cbet_seat")).alias("r_cbet"),
+        *keep,
     )
 
 
