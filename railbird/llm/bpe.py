@@ -2,9 +2,13 @@
 
 A word's merges are taken from a priority queue of merge ranks over a doubly
 linked list of symbols; queue entries whose symbols have meanwhile been merged
-are stale and skipped. Decoding concatenates the vocabulary strings of the
-ids, one space between two tokens, as the vocabulary's own library does for a
-file without a decoder.
+are stale and skipped. Decoding looks up the vocabulary strings of the ids and
+concatenates them, one space between two tokens, as the vocabulary's own
+library does for a file without a decoder.
+
+Letters and numbers are those of Unicode 16 and small letters those of Unicode
+17, as in the vocabulary's own library, whichever versions Python and
+``regex`` know.
 
 Tokenizing needs no shuffle: each Arrow batch of texts is encoded where it is
 read. Words repeat, so each Python worker remembers the pieces of the words it
@@ -32,6 +36,26 @@ MEMO_WORDS = 250_000
 MEMO_WORD_CHARS = 64
 ROWS_PER_OUTPUT = 256
 
+# Letters and numbers that Unicode 16 added.
+UNICODE_16_LETTERS = regex.compile(
+    "[\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D65\U00010D6F-\U00010D85"
+    "\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E\U00011390-\U000113B5\U000113B7\U000113D1"
+    "\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BE0\U00011BF0-\U00011BF9\U00013460-\U000143FA"
+    "\U00016100-\U0001611D\U00016130-\U00016139\U00016D40-\U00016D6C\U00016D70-\U00016D79\U00018CFF"
+    "\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED\U0001E5F0-\U0001E5FA]")
+# The small letters of capitals that Unicode 16 and 17 added.
+RECENT_SMALL = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+                0xA7DC: 0x019B, **{capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)},
+                **{capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)}}
+NO_LETTER = "\uFFFE"
+
+
+@lru_cache(maxsize=1)
+def recent_letters() -> dict[int, str]:
+    """Code points to translate before words are split: letters and numbers for ``regex`` that Unicode 16 doesn't have."""
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    return {ord(c): NO_LETTER for c in regex.findall(r"[\p{L}\p{N}]", unassigned) if not UNICODE_16_LETTERS.match(c)}
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -79,16 +103,14 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list
 
 
 class _Pieces(dict):
-    """Word -> (ids as little-endian int32 bytes, token strings joined by spaces)."""
+    """Word -> its ids as little-endian int32 bytes."""
 
     def __init__(self, bpe: "WordBpe"):
         super().__init__()
         self.bpe = bpe
 
-    def __missing__(self, word: str) -> tuple[bytes, str]:
-        tokens = self.bpe.split_word(word)
-        ids = np.array([self.bpe.vocab[t] for t in tokens], dtype="<i4").tobytes()
-        found = (ids, " ".join(tokens))
+    def __missing__(self, word: str) -> bytes:
+        found = np.array([self.bpe.vocab[t] for t in self.bpe.split_word(word)], dtype="<i4").tobytes()
         if len(word) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_WORDS:
                 self.clear()
@@ -112,8 +134,10 @@ class WordBpe:
         self.strings = {i: s for s, i in self.vocab.items()}
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.pieces = _Pieces(self)
-        self.special_pieces = {s: (np.array([i], dtype="<i4").tobytes(), s) for s, i in special.items()}
+        self.special_pieces = {s: np.array([i], dtype="<i4").tobytes() for s, i in special.items()}
         self.symbols = byte_symbols()
+        self.recent = recent_letters()
+        self.rare = self.recent.keys() | RECENT_SMALL.keys()
 
     def split_word(self, word: str) -> list[str]:
         symbols = [self.symbols[b] for b in word.encode("utf-8", "replace")]
@@ -124,9 +148,12 @@ class WordBpe:
         text = unicodedata.normalize("NFC", text)
         # Lower-cased character by character: a capital sigma at a word's end stays a plain sigma.
         text = "σ".join(part.lower() for part in text.split("Σ"))
-        return self.words.findall(text)
+        if text.isascii() or self.rare.isdisjoint(map(ord, text)):
+            return self.words.findall(text)
+        text = text.translate(RECENT_SMALL)
+        return [text[slice(*word.span())] for word in self.words.finditer(text.translate(self.recent))]
 
-    def encode_pieces(self, text: str) -> list[tuple[bytes, str]]:
+    def encode_pieces(self, text: str) -> list[bytes]:
         pieces = self.pieces
         if not self.special.search(text):
             return [pieces[w] for w in self.split_text(text)]
@@ -138,11 +165,10 @@ class WordBpe:
         return out + [pieces[w] for w in self.split_text(text[at:])]
 
     def encode(self, text: str | None) -> list[int]:
-        found = b"".join(ids for ids, _ in self.encode_pieces(text or ""))
-        return np.frombuffer(found, dtype="<i4").tolist()
+        return np.frombuffer(b"".join(self.encode_pieces(text or "")), dtype="<i4").tolist()
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(self.strings[i] for i in ids)
+    def decode(self, ids: list[int] | None) -> str:
+        return " ".join([self.strings[i] for i in ids or [] if i in self.strings])
 
 
 @lru_cache(maxsize=2)
@@ -150,12 +176,6 @@ def _loaded(vocabulary: str) -> WordBpe:
     return WordBpe(vocabulary)
 
 
-ENCODED_FIELDS = [
-    StructField("token_ids", ArrayType(IntegerType(), False), False),
-    StructField("decoded", StringType(), False),
-]
-
-
 def read_vocabulary(path: str) -> str:
     """The text of a vocabulary file that the driver can open; a few megabytes, sent to the workers."""
     with open(path, encoding="utf-8") as file:
@@ -164,15 +184,15 @@ def read_vocabulary(path: str) -> str:
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
                  keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all by default) plus ``token_ids`` and ``decoded`` of each whole text.
+    """The columns ``keep`` (all by default) plus the ``token_ids`` of each whole text.
 
-    A null or empty text has no ids and decodes to the empty string. Repeated
-    rows are encoded each on their own. Input columns that are named like the
-    two new ones are replaced. An empty table gives an empty table.
+    A null or empty text has no ids. Repeated rows are encoded each on their
+    own. An input column named ``token_ids`` is replaced. An empty table gives
+    an empty table.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("token_ids", "decoded")]
+    kept = [c for c in (docs.columns if keep is None else keep) if c != "token_ids"]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
-    schema = StructType([rows.schema[c] for c in kept] + ENCODED_FIELDS)
+    schema = StructType([rows.schema[c] for c in kept] + [StructField("token_ids", ArrayType(IntegerType(), False), False)])
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,15 +200,33 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_OUTPUT):
                 batch = whole.slice(start, ROWS_PER_OUTPUT)
-                ids, decoded = [], []
-                for text in batch.column(len(kept)).to_pylist():
-                    pieces = bpe.encode_pieces(text)
-                    ids.append(b"".join([p[0] for p in pieces]))
-                    decoded.append(" ".join([p[1] for p in pieces if p[1]]))
+                ids = [b"".join(bpe.encode_pieces(text)) for text in batch.column(len(kept)).to_pylist()]
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(decoded, pa.string())],
-                    names=[*kept, "token_ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), flat)],
+                                                 names=[*kept, "token_ids"])
 
     return in_small_batches(rows).mapInArrow(encode, schema)
+
+
+def decode_ids(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
+    """All columns of ``encoded`` plus ``decoded``, the text that the ids of each row stand for.
+
+    Null or no ids decode to the empty string; ids that the vocabulary lacks
+    are skipped. An input column named ``decoded`` is replaced. An empty table
+    gives an empty table.
+    """
+    rows = encoded.drop("decoded")
+    names = rows.columns
+    at = names.index(ids_col)
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(vocabulary.value)
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_PER_OUTPUT):
+                batch = whole.slice(start, ROWS_PER_OUTPUT)
+                decoded = pa.array([bpe.decode(ids) for ids in batch.column(at).to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*names, "decoded"])
+
+    return in_small_batches(rows).mapInArrow(decode, StructType(rows.schema.fields + [StructField("decoded", StringType(), False)]))

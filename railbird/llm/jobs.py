@@ -42,7 +42,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Token count and digests of the ids and of the decoded text of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_BPE_FILE)
     encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents"), path, keep=["doc_id"])
-    return encoded.select(
+    return bpe.decode_ids(encoded, path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -29,12 +29,18 @@ def test_bpe_equals_the_tokenizer_library(spark):
     library = Tokenizer.from_file(path)
     texts = [None, "", "  ", "Hello, WORLD's  don't 12345", "ΣΑΣ İstanbul café", "a<|endoftext|>b <|startoftext|>", "漢字🙂!!", "x" * 5000,
              "Tab\tand\nline　break", "same", "same"]
-    found = bpe.encode_texts(_docs(spark, enumerate(texts)), path).orderBy("doc_id").collect()
+    # One code point of each range that some Unicode version made a letter or a number, or gave a small letter.
+    texts += [f"a{chr(c)}b1{chr(c)}!" for c in (0x88F, 0x1C89, 0x1C8A, 0xA7CB, 0xA7CE, 0xA7DC, 0x105C0, 0x10940, 0x10D40, 0x10D50, 0x11DB0,
+                                                0x13460, 0x16EA0, 0x18D80, 0x1E5D0, 0x1E6C0, 0x2CEAD, 0x32000, 0x33000, 0x3D000)]
+    found = bpe.decode_ids(bpe.encode_texts(_docs(spark, enumerate(texts)), path), path).orderBy("doc_id").collect()
     for row, text in zip(found, texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row["token_ids"] == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
-    assert bpe.encode_texts(_docs(spark, []), path).count() == 0
+    assert bpe.decode_ids(bpe.encode_texts(_docs(spark, []), path), path).count() == 0
+    odd = spark.createDataFrame([(1, None, "x"), (2, [], "x"), (3, [-1, None, 999_999_999, 320], "x")],
+                                "doc_id long, token_ids array<int>, decoded string")
+    assert [r["decoded"] for r in bpe.decode_ids(odd, path).orderBy("doc_id").collect()] == ["", "", library.decode([320])]
 
 
 def _components(texts, percent):
