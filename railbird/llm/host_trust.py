@@ -1,11 +1,13 @@
 """URL verdicts from host rules and from trust carried along links between hosts.
 
-Rules decide first. The pages that no rule fits are judged by their host:
-trust starts at hosts that the rules allow and follows links; distrust starts
-at hosts that the rules block and follows links backwards, to those that point
-at them. Both are shares from 0 to 1: of the links that lead to a host, and of
-those that it has. So one bad link among many good ones weighs little. A host
-whose distrust outweighs its trust by more than a threshold is blocked.
+Rules decide first. The pages that no rule fits are judged by their host.
+Trust is the personalised PageRank of the hosts that the rules allow: it
+follows links. Distrust is that of the hosts that the rules block, with all
+links reversed: it reaches those that point at them. Ranks grow with the number
+of links, so each is divided by the PageRank that the same links carry when all
+hosts are seeds. That gives shares from 0 to 1, and one bad link among many good
+ones weighs little. A host whose distrust outweighs its trust by more than a
+threshold is blocked.
 
 Everything is plain DataFrame work. Links are reduced to one edge for each
 pair of hosts before any iteration, and each iteration is cut off by a
@@ -25,7 +27,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
 ITERATIONS = 20
 TOLERANCE = 1e-6
-# More than half of a host's links must lead to blocked hosts, and none of its trust make up for it.
+# More than half of the rank behind a host's links must come from blocked hosts, and no trust make up for it.
 THRESHOLD = 0.5
 
 
@@ -63,46 +65,57 @@ def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
             .distinct())
 
 
-def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS,
-                 tolerance: float = TOLERANCE, as_shares: bool = False) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after spreading the seeds over the edges.
+def personalised_rank(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS,
+                      tolerance: float = TOLERANCE) -> DataFrame:
+    """``host``, ``seed``, ``rank`` and ``share`` of every host after spreading the seeds over the edges.
 
-    ``seeds`` has one row per host with its starting ``trust`` and
-    ``distrust``. A host shares its trust among the hosts it links to, and
-    its distrust among the hosts that link to it (personalised PageRank). With
-    ``as_shares`` it takes the damped mean of theirs instead, and at least its
-    own seed, so that scores of hosts with few and many links compare. Stops
-    after ``iterations`` rounds, or once a round moves less than ``tolerance``
-    in total.
+    ``seeds`` has one row per host with a ``seed`` from 0 to 1, ``edges`` the
+    different pairs of ``source`` and ``target``. In each round a host keeps a
+    part of its seed and passes its rank on to its targets in equal parts.
+    ``share`` tells how much of what a host received would also have come if
+    every host were a full seed; a host's own seed is the least it can be.
+    Stops after ``iterations`` rounds, or once no host's rank moves by more
+    than ``tolerance``.
     """
-    trust_parts, distrust_parts = ("sources", "targets") if as_shares else ("targets", "sources")
-    out_degree = edges.groupBy("source").agg(F.count("*").alias("targets"))
-    in_degree = edges.groupBy("target").agg(F.count("*").alias("sources"))
-    edges = edges.join(out_degree, "source").join(in_degree, "target").checkpoint()
+    edges = edges.join(edges.groupBy("source").agg(F.count("*").alias("targets")), "source").checkpoint()
     hosts = (seeds.select("host").union(edges.select("source")).union(edges.select("target")).distinct()
-             .join(seeds, "host", "left").fillna(0.0, ["trust", "distrust"])
-             .select("host", F.col("trust").alias("seed_trust"), F.col("distrust").alias("seed_distrust")).checkpoint())
-    scores = hosts.select("host", F.col("seed_trust").alias("trust"), F.col("seed_distrust").alias("distrust"))
+             .join(seeds, "host", "left").select("host", F.coalesce("seed", F.lit(0.0)).alias("seed")).checkpoint())
+    ranks = hosts.select("host", "seed", F.col("seed").alias("rank"), F.lit(1.0).alias("whole"), F.lit(0.0).alias("share"))
     for _ in range(iterations):
-        forward = (edges.join(scores, edges["source"] == scores["host"])
-                   .select(F.col("target").alias("host"), (F.col("trust") / F.col(trust_parts)).alias("trust"),
-                           F.lit(0.0).alias("distrust")))
-        backward = (edges.join(scores, edges["target"] == scores["host"])
-                    .select(F.col("source").alias("host"), F.lit(0.0).alias("trust"),
-                            (F.col("distrust") / F.col(distrust_parts)).alias("distrust")))
-        received = forward.union(backward).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        gained = lambda name: damping * F.coalesce(F.col(name), F.lit(0.0))
-        mixed = lambda name: (F.greatest(f"seed_{name}", gained(name)) if as_shares
-                              else (1 - damping) * F.col(f"seed_{name}") + gained(name))
-        new = (hosts.join(received, "host", "left")
-               .select("host", mixed("trust").alias("trust"), mixed("distrust").alias("distrust")).checkpoint())
-        moved = (new.alias("n").join(scores.alias("o"), "host")
-                 .agg(F.sum(F.abs(F.expr("n.trust - o.trust")) + F.abs(F.expr("n.distrust - o.distrust")))).first()[0])
-        scores = new
-        if (moved or 0.0) < tolerance:
+        received = (edges.join(ranks, edges["source"] == ranks["host"]).groupBy(F.col("target").alias("host"))
+                    .agg(F.sum(damping * F.col("rank") / F.col("targets")).alias("gained"),
+                         F.sum(damping * F.col("whole") / F.col("targets")).alias("gained_whole")))
+        new = (hosts.join(received, "host", "left").fillna(0.0, ["gained", "gained_whole"])
+               .select("host", "seed", ((1 - damping) * F.col("seed") + F.col("gained")).alias("rank"),
+                       (1 - damping + F.col("gained_whole")).alias("whole"),
+                       F.greatest("seed", F.try_divide("gained", "gained_whole")).alias("share")).checkpoint())
+        moved = (new.alias("n").join(ranks.alias("o"), "host")
+                 .agg(F.max(F.greatest(F.abs(F.expr("n.rank - o.rank")), F.abs(F.expr("n.whole - o.whole"))))).first()[0])
+        ranks = new
+        if (moved or 0.0) <= tolerance:
             break
-    return scores
+    return ranks.select("host", "seed", "rank", "share")
+
+
+def spread_trust(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """``host``, ``trust`` and ``distrust``, as shares, from one row per host with its own ``trust`` and ``distrust``.
+
+    What is known of a seed isn't mended by its neighbours: links to trusted
+    hosts don't dilute the trust these give, and links on distrusted hosts
+    count for nothing.
+    """
+    known = seeds.checkpoint()
+    trusted = known.where("trust > 0").select(F.col("host").alias("target"))
+    distrusted = known.where("distrust > 0").select(F.col("host").alias("source"))
+    edges = edges.join(distrusted, "source", "left_anti").checkpoint()
+    onward = edges.join(trusted, "target", "left_anti").select("source", "target")
+    back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    trust = personalised_rank(known.select("host", F.col("trust").alias("seed")), onward)
+    distrust = personalised_rank(known.select("host", F.col("distrust").alias("seed")), back)
+    share = lambda name: F.coalesce(F.col(name), F.lit(0.0)).alias(name)
+    return (trust.select("host", F.col("share").alias("trust"))
+            .join(distrust.select("host", F.col("share").alias("distrust")), "host", "full")
+            .select("host", share("trust"), share("distrust")))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
@@ -125,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     seeds = judged.where(host != "").groupBy("host").agg(
         F.avg(F.col("action").eqNullSafe("allow").cast("double")).alias("trust"),
     ).withColumn("distrust", F.when(blocked, 1 - F.col("trust")).otherwise(0.0))
-    scores = spread_trust(seeds, host_edges(parts, "html"), as_shares=True)
+    scores = spread_trust(seeds, host_edges(parts, "html"))
     # The threshold is for hosts that only links speak against.
     needed = F.when(blocked, 0.0).otherwise(threshold)
     verdict = F.coalesce(F.col("action"), F.when(F.col("distrust") - F.col("trust") > needed, "block"), F.lit("allow"))

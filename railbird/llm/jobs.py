@@ -99,13 +99,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """A chain over insults, contempt and toxicity as a whole, from texts with a general toxicity label."""
-    sample = labelled_sample(docs, labels, "toxic", toxicity.MOST_PER_LABEL)
-    kind = lambda own, other: toxicity.kind_label(F.col("text"), F.col("label"), own, other)
-    sample = sample.select("id", "text", "weight", F.col("label").alias("toxic"),
-                           kind(toxicity.INSULT_WORDS, toxicity.CONTEMPT_WORDS).alias("insult"),
-                           kind(toxicity.CONTEMPT_WORDS, toxicity.INSULT_WORDS).alias("contempt"))
-    return toxicity.fit_toxicity(sample, ["insult", "contempt", "toxic"])
+    """A chain over the labels that texts have: first whether one is junk, then whether it is toxic."""
+    sample = labelled_sample(docs, labels, "toxic", toxicity.MOST_PER_LABEL, more={"junk": (F.col("quality") == 0).cast("int")})
+    return toxicity.fit_toxicity(sample.withColumnRenamed("label", "toxic"), ["junk", "toxic"])
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

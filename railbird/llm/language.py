@@ -125,7 +125,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                   clusters: int = CLUSTERS, most_per_language: int = MOST_PER_LANGUAGE) -> LanguageModel:
     """Learn centroids from about ``most_per_language`` rows of each language, chosen by a hash of their ids.
 
-    Rows with a null language or without a letter are not used. Fails if no row is left.
+    Rows with a null language or without a letter are not used. If no row is
+    left there is no language to tell texts apart by: all will be ``und`` with
+    score 0, and only those without a letter rejected.
     """
     fractions = class_fractions(labelled, lang_col, most_per_language)
     sample = (labelled.where(share_of(F.col(id_col)) < fraction_of(F.col(lang_col), fractions))
@@ -154,7 +156,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select("rows", F.posexplode("seen").alias("at", "n")).groupBy("at")
              .agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).orderBy("at").collect())
     if not total or not total[0]["rows"]:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = np.zeros((1, DIMENSIONS), dtype=np.float32)
+        return LanguageModel([UNDETERMINED], nothing, nothing[0], np.zeros((1, LENGTHS)))
     weights = np.array([np.log((1 + r["rows"]) / (1 + r["n"])) + 1 for r in total], dtype=np.float32)
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:

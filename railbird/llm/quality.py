@@ -104,7 +104,7 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     """Learn from the ``text``, 0/1 ``label``, ``weight`` and ``id`` of a bounded sample.
 
     ``labelled_sample`` draws one of at most about ``MOST_PER_LABEL`` rows per
-    label. Fails if it is empty.
+    label. If it is empty nothing is known, and every text will score 0.5.
     """
     sample = sample.select("text", F.col("label").cast("double").alias("label"), "weight",
                            F.floor(share_of(F.col("id"), 1) * FOLDS).cast("int").alias("fold"))
@@ -117,7 +117,7 @@ def fit_quality(sample: DataFrame) -> QualityModel:
     moments = (rows.select(F.posexplode("statistics").alias("at", "x")).groupBy("at")
                .agg(F.avg("x").alias("centre"), F.stddev_pop("x").alias("scale")).orderBy("at").collect())
     if not moments:
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), np.zeros(FEATURES + 1), np.zeros(1), np.full(1, 0.5))
     centre = np.array([m["centre"] for m in moments])
     scale = np.maximum([m["scale"] for m in moments], 1e-6)
 

@@ -36,17 +36,19 @@ def id_remainder(id_col: Column, divisor: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most_per_class: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", more: dict[str, Column] | None = None) -> DataFrame:
     """``id``, ``text``, ``label`` and ``weight`` of about ``most_per_class`` rows of each label value.
 
-    ``weight`` restores the share that each value has among all labels. The
+    ``weight`` restores the share that each value has among all labels.
+    ``more`` names further columns to take from the rows of ``labels``. The
     bound holds for the chosen labels too, so they are sent to the texts and
     no text is shuffled.
     """
     fractions = class_fractions(labels, label_col, most_per_class)
     own, fraction = F.col(id_col), fraction_of(F.col(label_col), fractions)
     chosen = (labels.where(share_of(own) < fraction)
-              .select(own.alias("id"), F.col(label_col).cast("int").alias("label"), (1 / fraction).alias("weight")))
+              .select(own.alias("id"), F.col(label_col).cast("int").alias("label"), (1 / fraction).alias("weight"),
+                      *[value.alias(name) for name, value in (more or {}).items()]))
     texts = (docs.where(share_of(own) < max(fractions.values(), default=0.0))
              .select(own.alias("id"), F.col(text_col).alias("text")))
     return texts.join(F.broadcast(chosen), "id")

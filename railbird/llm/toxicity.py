@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,16 +38,6 @@ ROWS_PER_BLOCK = 1024
 MOST_PER_LABEL = 5_000
 _WORD = re.compile(r"[^\W\d_]+")
 
-# English words that tell two kinds of toxic text apart where only a general label is given.
-INSULT_WORDS = ["clown", "idiot", "loser", "moron", "scum"]
-CONTEMPT_WORDS = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
-
-
-def kind_label(text: Column, toxic: Column, words: list[str], other_words: list[str]) -> Column:
-    """1 or 0 for one kind of toxic text; null where a toxic text has none of the words known for any kind."""
-    holds = lambda some: F.lower(text).rlike(rf"\b({'|'.join(some)})\b")
-    return F.when(toxic == 0, 0).when(holds(words), 1).when(holds(other_words), 0)
-
 
 def words_of(text: str | None) -> Counter:
     """How often each word, and each beginning of longer words (marked ``*``), stands in a text."""
@@ -135,8 +125,8 @@ def fit_toxicity(sample: DataFrame, categories: list[str]) -> ToxicityModel:
 
     ``sample`` has ``id``, ``text``, ``weight`` and the label columns, at most
     about ``MOST_PER_LABEL`` rows for each value of the last one. A row with a
-    null label is left out of that category's model. Fails if no row has the
-    last label.
+    null label is left out of that category's model. If no row has the last
+    label nothing is known to be toxic, and every probability will be about 0.
     """
     sample = sample.checkpoint()
     vocabulary = {word: i for i, word in enumerate(choose_words(sample, categories[-1]))}
@@ -154,7 +144,7 @@ def fit_toxicity(sample: DataFrame, categories: list[str]) -> ToxicityModel:
     coded = sample.select("text", *labels, "weight", fold).mapInPandas(encode, layout).toArrow().combine_chunks()
     column = lambda name: coded[name].to_numpy(zero_copy_only=False)
     if coded[names[-1]].null_count == len(coded):
-        raise ValueError("no labelled text to learn toxicity from")
+        return ToxicityModel(categories, {}, [np.array([-35.0] + [0.0] * at) for at in range(len(categories))])
     inputs = inputs_of(np.zeros((len(coded), len(vocabulary))), len(names))
     lengths = pc.list_value_length(coded["places"]).to_numpy()
     inputs[np.repeat(np.arange(len(coded)), lengths), pc.list_flatten(coded["places"]).to_numpy()] = pc.list_flatten(coded["counts"]).to_numpy()

@@ -1,6 +1,6 @@
 """Page texts and URL verdicts on small made-up pages."""
 
-from railbird.llm.host_trust import Rule, judge_urls, spread_trust
+from railbird.llm.host_trust import Rule, judge_urls, personalised_rank, spread_trust
 from railbird.llm.site_tree import extract_main_text
 
 SCHEMA = "page_id long, url string, html string, text string, host string"
@@ -99,17 +99,36 @@ def test_one_bad_link_among_many_good_ones(spark):
                      **{f"farm{i}.org": "block" for i in range(20)}}
 
 
-def test_trust_equals_power_iteration(spark):
-    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
-    seeds = {"a": (1.0, 0.0), "c": (0.0, 1.0)}
-    found = spread_trust(spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
-                         spark.createDataFrame(edges, "source string, target string"), iterations=12, tolerance=0)
-    trust = {h: seeds.get(h, (0, 0))[0] for h in "abcd"}
-    distrust = {h: seeds.get(h, (0, 0))[1] for h in "abcd"}
-    outs, ins = [s for s, _ in edges], [t for _, t in edges]
-    for _ in range(12):
-        trust, distrust = (
-            {h: 0.15 * seeds.get(h, (0, 0))[0] + 0.85 * sum(trust[s] / outs.count(s) for s, t in edges if t == h) for h in "abcd"},
-            {h: 0.15 * seeds.get(h, (0, 0))[1] + 0.85 * sum(distrust[t] / ins.count(t) for s, t in edges if s == h) for h in "abcd"})
-    for r in found.collect():
-        assert abs(r["trust"] - trust[r["host"]]) < 1e-9 and abs(r["distrust"] - distrust[r["host"]]) < 1e-9
+def _power_iteration(seeds, edges, rounds=6):
+    hosts = {h for edge in edges for h in edge} | set(seeds)
+    rank = {h: seeds.get(h, 0.0) for h in hosts}
+    outs = [s for s, _ in edges]
+    for _ in range(rounds):
+        rank = {h: 0.15 * seeds.get(h, 0.0) + 0.85 * sum(rank[s] / outs.count(s) for s, t in edges if t == h) for h in hosts}
+    return rank
+
+
+def test_ranks_equal_power_iteration(spark):
+    edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("d", "e")]
+    for links, seeds in ((edges, {"a": 1.0}), ([(t, s) for s, t in edges], {"c": 1.0, "f": 0.5})):
+        found = personalised_rank(spark.createDataFrame(list(seeds.items()), "host string, seed double"),
+                                  spark.createDataFrame(links, "source string, target string"), iterations=6, tolerance=0)
+        rank, whole = _power_iteration(seeds, links), _power_iteration(dict.fromkeys("abcdef", 1.0), links)
+        rows = {r["host"]: r for r in found.collect()}
+        assert rows.keys() == rank.keys()
+        for host, row in rows.items():
+            own = seeds.get(host, 0.0)
+            assert abs(row["rank"] - rank[host]) < 1e-9
+            inflow = whole[host] - 0.15
+            share = (rank[host] - 0.15 * own) / inflow if inflow > 1e-9 else 0.0
+            assert abs(row["share"] - max(own, share)) < 1e-9
+
+
+def test_shares_of_a_popular_seed(spark):
+    """Many links to a trusted host leave the trust it gives whole; the links of a distrusted host count for nothing."""
+    edges = [(f"fan{i}", "good") for i in range(20)] + [("good", "friend"), ("bad", "friend"), ("farm", "bad"), ("bad", "good")]
+    seeds = spark.createDataFrame([("good", 1.0, 0.0), ("bad", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r["host"]: (r["trust"], r["distrust"]) for r in
+             spread_trust(seeds, spark.createDataFrame(edges, "source string, target string")).collect()}
+    assert found == {"good": (1.0, 0.0), "bad": (0.0, 1.0), "friend": (1.0, 0.0), "farm": (0.0, 1.0),
+                     **{f"fan{i}": (0.0, 0.0) for i in range(20)}}

@@ -106,8 +106,10 @@ def test_language_of_held_out_texts(spark):
     assert [(found[i]["lang_pred"], found[i]["lang_rejected"]) for i in (900, 901)] == [("und", True)] * 2
     assert found[902]["lang_rejected"] and not found[903]["lang_rejected"]
     assert language.predict_languages(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        language.fit_languages(docs.limit(0))
+    nothing = language.fit_languages(docs.limit(0))
+    assert language.predict_languages(docs.limit(0), nothing).count() == 0
+    assert [x.tolist() if hasattr(x, "tolist") else x for x in language.identify(["abc", None], nothing)] == [
+        ["und", "und"], [0.0, 0.0], [False, True]]
 
 
 def test_unlearned_languages_of_the_same_script_are_rejected(spark):
@@ -136,6 +138,8 @@ def test_quality_of_held_out_texts(spark):
     docs = _docs(spark, [(1, None), (2, "x")])
     assert quality.score_quality(docs, model).columns == [*docs.columns, "quality_score"]
     assert quality.score_quality(docs.limit(0), model).count() == 0
+    nothing = quality.fit_quality(_sample(spark, []))
+    assert [r["quality_score"] for r in quality.score_quality(docs, nothing).collect()] == [0.5, 0.5]
 
 
 def test_isotonic_steps_never_fall():
@@ -168,6 +172,8 @@ def test_toxicity_chain_on_held_out_texts(spark):
     found = {r["doc_id"]: r["p_label"] for r in toxicity.score_toxicity(docs, model).collect()}
     assert found[1] == found[2] < 0.5 < found[3]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    nothing = toxicity.fit_toxicity(_sample(spark, [], ", kind int"), ["kind", "label"])
+    assert all(r["p_kind"] < 1e-9 and r["p_label"] < 1e-9 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
 def _mix(docs, weights, **settings):
