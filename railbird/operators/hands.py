@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from railbird.functions.columns import settle
 from railbird.operators.ring import hud_rates
-from railbird.schemas import CHIPS, FLAGS, HAND_COLUMNS, HOURLY_SUMS
+from railbird.schemas import CHIPS, CHIPS_SQL, FLAGS, HAND_COLUMNS, HOURLY_SUMS
 
 PLAYER = r"[A-Za-z0-9_-]+"
 
@@ -425,6 +425,82 @@ def action_lines(hands: DataFrame) -> DataFrame:
                         refunds.alias("refunds"))
 
 
+def hand_replay(hands: DataFrame) -> DataFrame:
+    """Every post and action in text order, with the chips it puts in and pot, stack and price to call before it.
+
+    One fold over the steps of a hand carries the pot and, for each seat, the
+    stack and what its player has paid on the street. Of a combined post only
+    the part up to the big blind counts towards the street.
+    """
+    def named(value: Column, use) -> Column:
+        """``use(value)``, with the value worked out once."""
+        return F.get(F.transform(F.array(value), use), 0)
+
+    posts = F.transform("posts", lambda p: F.struct(
+        F.lit("blinds").alias("street"), p["seat"].alias("seat"), p["player"].alias("player"), F.lit("P").alias("verb"),
+        p["amount"].alias("amount"),
+        F.when(p["kind"] == "sbbb", F.least(p["amount"], F.col("big_blind"))).otherwise(p["amount"]).cast(CHIPS).alias("live")))
+    actions = F.transform("actions", lambda a: F.struct(
+        a["street"].alias("street"), a["seat"].alias("seat"), a["player"].alias("player"), a["verb"].alias("verb"),
+        a["amount"].alias("amount"), a["amount"].cast(CHIPS).alias("live")))
+    steps = settle(hands.select("hand_id", "seats", F.concat(posts, actions).alias("steps")))
+
+    def seat_state(player: Column, stack: Column, street_total: Column) -> Column:
+        return F.struct(player.alias("player"), stack.cast(CHIPS).alias("stack"), street_total.cast(CHIPS).alias("street_total"))
+
+    def seats_before(state: Column, step: Column) -> Column:
+        goes_on = (step["street"] == state["street"]) | step["street"].isin("blinds", "preflop")
+        return F.transform(state["seats"], lambda s: seat_state(
+            s["player"], s["stack"], F.when(goes_on, s["street_total"]).otherwise(_zero())))
+
+    def played(state: Column, step: Column, seats: Column, own: Column, paid: Column) -> Column:
+        total = F.when(step["verb"] == "R", step["amount"]).otherwise(
+            own["street_total"] + F.when(step["verb"].isin("P", "C", "B"), step["live"]).otherwise(_zero()))
+        highest = F.array_max(F.transform(seats, lambda s: s["street_total"]))
+        row = F.struct(
+            step["street"].alias("street"), step["seat"].cast("int").alias("seat"), step["player"].alias("player"),
+            step["verb"].alias("verb"), paid.alias("paid"), state["pot"].alias("pot"), own["stack"].alias("stack"),
+            F.when(step["verb"] == "P", _zero()).otherwise(highest - own["street_total"]).cast(CHIPS).alias("to_call"))
+        return F.struct(
+            step["street"].alias("street"), (state["pot"] + paid).cast(CHIPS).alias("pot"),
+            F.transform(seats, lambda s: F.when(
+                s["player"] == step["player"], seat_state(s["player"], s["stack"] - paid, total)).otherwise(s)).alias("seats"),
+            F.concat(state["rows"], F.array(row)).alias("rows"))
+
+    def play(state: Column, step: Column) -> Column:
+        def paid(own: Column) -> Column:
+            return (F.when(step["verb"] == "R", step["amount"] - own["street_total"])
+                    .when(step["verb"].isin("P", "C", "B"), step["amount"]).otherwise(_zero()).cast(CHIPS))
+        return named(seats_before(state, step), lambda seats: named(
+            F.get(F.filter(seats, lambda s: s["player"] == step["player"]), 0), lambda own: named(
+                paid(own), lambda chips: played(state, step, seats, own, chips))))
+
+    row_type = (f"array<struct<street:string,seat:int,player:string,verb:string,paid:{CHIPS_SQL},pot:{CHIPS_SQL},"
+                f"stack:{CHIPS_SQL},to_call:{CHIPS_SQL}>>")
+    start = F.struct(F.lit("blinds").alias("street"), _zero().alias("pot"),
+                     F.transform("seats", lambda s: seat_state(s["player"], s["stack"], _zero())).alias("seats"),
+                     F.array().cast(row_type).alias("rows"))
+    rows = F.aggregate("steps", start, play, lambda state: state["rows"])
+    return (steps.select("hand_id", F.posexplode(rows).alias("k", "r"))
+            .select("hand_id", (F.col("k") + 1).cast("int").alias("step"), "r.*"))
+
+
+def rake_shares(hands: DataFrame) -> DataFrame:
+    """``player``, ``played_at`` and ``rake`` per seat line: the hand's rake in proportion to what each put into the pot.
+
+    What a player put in is what they won less their net. The rake of a hand
+    into which nobody put anything belongs to no one.
+    """
+    won = F.aggregate(F.filter("pots_won", lambda p: p["player"] == F.col("player")),
+                      _zero(), lambda acc, p: (acc + p["amount"]).cast(CHIPS))
+    pots_won = F.filter("payouts", lambda p: p["kind"] != "refund")
+    seats = (player_hands(hands.withColumn("pots_won", pots_won), keep=("pots_won", "rake"))
+             .select("hand_id", "player", "played_at", "rake", F.greatest(won - F.col("net"), _zero()).cast("double").alias("put_in")))
+    all_in_hand = F.sum("put_in").over(Window.partitionBy("hand_id"))
+    return seats.select("player", "played_at", F.coalesce(
+        F.try_divide(F.col("rake").cast("double") * F.col("put_in"), all_in_hand), F.lit(0.0)).alias("rake"))
+
+
 def _wager(actions: Column, seat: Column, street) -> Column:
     """Chips one seat committed on one street: calls and bets add, a raise sets the total."""
     mine = F.filter(actions, lambda a: (a["seat"] == seat) & (a["street"] == street))

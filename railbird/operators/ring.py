@@ -332,16 +332,25 @@ def stake_labels(facts: DataFrame) -> DataFrame:
 
 
 def player_sessions(facts: DataFrame, gap_minutes: float = 30) -> DataFrame:
-    """Each player's play split where a hand comes more than the gap after the one before."""
-    by_time = Window.partitionBy("player").orderBy("played_at", "hand_id")
-    pause = F.unix_micros("played_at") - F.unix_micros(F.lag("played_at").over(by_time))
-    opened = F.coalesce((pause > int(gap_minutes * 60_000_000)).cast("int"), F.lit(0))
+    """Each player's play split where a hand comes more than the gap after the one before.
+
+    Hands are joined within each day first and the day's stretches across days
+    after that, so no task holds all hands of a busy player.
+    """
+    def joined(stretches: DataFrame, *within: str) -> DataFrame:
+        by_time = Window.partitionBy(*within).orderBy("started_at", "ended_at")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(by_time))
+        opened = F.coalesce((pause > int(gap_minutes * 60_000_000)).cast("int"), F.lit(0))
+        return (stretches.withColumn("opened", opened).withColumn("session", F.sum("opened").over(by_time))
+                .groupBy(*within, "session")
+                .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("hands").alias("hands"),
+                     F.sum("net").cast(CHIPS).alias("net"), F.sum("net_bb").alias("net_bb"))
+                .drop("session"))
+
     in_blinds = F.when(F.col("big_blind") == 0, 0.0).otherwise(F.col("net").cast("double") / F.col("big_blind").cast("double"))
-    return (facts.withColumn("opened", opened).withColumn("session", F.sum("opened").over(by_time))
-            .groupBy("player", "session")
-            .agg(F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"), F.count("*").alias("hands"),
-                 F.sum("net").cast(CHIPS).alias("net"), F.sum(in_blinds).alias("net_bb"))
-            .drop("session"))
+    hands = facts.select("player", F.to_date("played_at").alias("day"), F.col("played_at").alias("started_at"),
+                         F.col("played_at").alias("ended_at"), F.lit(1).cast("long").alias("hands"), "net", in_blinds.alias("net_bb"))
+    return joined(joined(hands, "player", "day").drop("day"), "player")
 
 
 def head_to_head(facts: DataFrame) -> DataFrame:

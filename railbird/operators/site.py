@@ -237,3 +237,15 @@ def format_report(facts: DataFrame, entries: DataFrame) -> DataFrame:
                     F.format_number("cum_net", 2), F.col("cum_games").cast("string"),
                     F.format_number(F.col("cum_roi"), 2)).alias("text"))
     return total_text.unionByName(point_text)
+
+
+def fees_paid(rake_shares: DataFrame, entries: DataFrame) -> DataFrame:
+    """What each player paid per month: shares of ring rake and fees of tournament entries."""
+    ring = rake_shares.select("player", F.col("played_at").alias("at"), F.lit(1).alias("hand"), "rake",
+                              F.lit(0).alias("entry"), F.lit(0).cast(CHIPS).alias("fee"))
+    tournaments = entries.select("player", F.col("ended_at").alias("at"), F.lit(0).alias("hand"), F.lit(0.0).alias("rake"),
+                                 F.lit(1).alias("entry"), "fee")
+    return (ring.union(tournaments).groupBy("player", F.trunc("at", "month").alias("month"))
+            .agg(F.sum("hand").alias("hands"), F.sum("rake").alias("rake"), F.sum("entry").alias("tournaments"),
+                 F.coalesce(F.sum("fee"), F.lit(0)).cast(CHIPS).alias("fees"))
+            .withColumn("total", F.col("rake") + F.col("fees").cast("double")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railbird.operators import hands as H
 from railbird.operators import ring as R
+from railbird.operators import site as S
 from railbird.operators import tournaments as T
 from railbird.plans import warehouse as W
 from railbird.schemas import FACT_COLUMNS, read_table, stream_path
@@ -72,6 +73,17 @@ def position_results(spark, tables_dir):
     return H.position_results(hands(spark, tables_dir))
 
 
+def hand_replay(spark, tables_dir):
+    """Every hand step by step, with pot, stack and price to call before each decision."""
+    return H.hand_replay(hands(spark, tables_dir))
+
+
+def fees_paid(spark, tables_dir):
+    """Ring rake and tournament fees of each player and month, for rakeback claims."""
+    finished = T.tournament_results(records(spark, tables_dir).where(F.col("kind") == "tournament"))
+    return S.fees_paid(H.rake_shares(hands(spark, tables_dir)), T.first_records(finished, ["name", "ended_at", "player"]))
+
+
 def shown_ranges(spark, tables_dir):
     """Starting hands that each player showed after raising, calling or neither."""
     return H.shown_ranges(hands(spark, tables_dir))

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 
 from railbird.operators import hands as H
+from railbird.operators.site import fees_paid
 from railbird.sources.archive import split_records
 from tests.worked_hands import FLAG_SEATS, NETS, all_hands, hand_text
 
@@ -136,3 +137,42 @@ def test_shown_ranges(parsed):
     assert {tuple(r) for r in rows} == {
         ("bob", "raise", "AKo", 1, 1, 1.0), ("dee", "raise", "QQ", 1, 0, 1.0),
         ("cy", "none", "32o", 1, 1, 1.0), ("dee", "call", "55", 1, 1, 1.0)}
+
+
+def test_replay_of_a_raised_pot(parsed):
+    rows = H.hand_replay(H.accepted_hands(parsed)).where("hand_id in (1002, 1004)").orderBy("hand_id", "step").collect()
+    shown = [(r.street, r.player, r.verb, float(r.paid), float(r.pot), float(r.stack), float(r.to_call)) for r in rows]
+    assert [r.step for r in rows] == [*range(1, 15), *range(1, 10)]
+    assert shown[:13] == [
+        ("blinds", "bob", "P", 1, 0, 200, 0), ("blinds", "cy", "P", 2, 1, 200, 0),
+        ("preflop", "dee", "R", 6, 3, 200, 2), ("preflop", "ann", "C", 6, 9, 200, 6), ("preflop", "bob", "R", 19, 15, 199, 5),
+        ("preflop", "cy", "F", 0, 34, 198, 18), ("preflop", "dee", "C", 14, 34, 194, 14), ("preflop", "ann", "F", 0, 48, 194, 14),
+        ("flop", "bob", "B", 25, 48, 180, 0), ("flop", "dee", "C", 25, 73, 180, 25),
+        ("turn", "bob", "X", 0, 98, 155, 0), ("turn", "dee", "X", 0, 98, 155, 0), ("river", "bob", "X", 0, 98, 155, 0)]
+    # dee posts 3 at once, of which 2 count towards the street, so a raise to 6 costs 4 more.
+    assert [r[1:] for r in shown if r[1] == "dee"][-3:] == [
+        ("dee", "P", 3, 3, 200, 0), ("dee", "R", 4, 6, 197, 0), ("dee", "R", 34, 28, 193, 12)]
+
+
+def test_steps_pay_for_pots_and_rake(parsed):
+    hands = H.accepted_hands(parsed)
+    paid, out = {}, {r.hand_id: r.rake for r in parsed.collect()}
+    for r in H.hand_replay(hands).collect():
+        paid[r.hand_id] = paid.get(r.hand_id, 0) + r.paid
+    for r in H.hand_payouts(hands).collect():
+        out[r.hand_id] += r.amount
+    assert paid == out
+
+
+def test_fees_of_players_and_months(spark, parsed):
+    shares = H.rake_shares(H.accepted_hands(parsed))
+    entries = spark.sql("""select 'dee' player, timestamp'2015-01-31 23:00:00' ended_at, cast(1.5 as decimal(18,2)) fee
+                           union all select 'dee', timestamp'2015-02-01 00:00:00', 2 union all select 'eve', timestamp'2015-02-01 00:00:00', 0""")
+    rows = {(r.player, str(r.month)): r for r in fees_paid(shares, entries).collect()}
+    ring = [r for (_, month), r in rows.items() if month == "2015-01-01"]
+    assert abs(sum(r.rake for r in ring) - 3.5) < 1e-9 and sum(r.hands for r in ring) == 24
+    # Rake of 0.5, 2 and 1: dee put in 6 of 13, 45 of 98 and nothing.
+    dee = rows["dee", "2015-01-01"]
+    assert abs(dee.rake - (0.5 * 6 / 13 + 2 * 45 / 98)) < 1e-9 and abs(dee.total - dee.rake - 1.5) < 1e-9
+    assert [(r.hands, r.rake, r.tournaments, float(r.fees)) for r in (rows["dee", "2015-02-01"], rows["eve", "2015-02-01"])] == [
+        (0, 0.0, 1, 2.0), (0, 0.0, 1, 0.0)]
