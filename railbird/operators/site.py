@@ -249,3 +249,41 @@ def fees_paid(rake_shares: DataFrame, entries: DataFrame) -> DataFrame:
             .agg(F.sum("hand").alias("hands"), F.sum("rake").alias("rake"), F.sum("entry").alias("tournaments"),
                  F.coalesce(F.sum("fee"), F.lit(0)).cast(CHIPS).alias("fees"))
             .withColumn("total", F.col("rake") + F.col("fees").cast("double")))
+
+
+def player_swings(facts: DataFrame) -> DataFrame:
+    """Per player, the spread of ring results per 100 hands and the largest fall of the running net.
+
+    ``sd_100`` is in big blinds. The fall is the first of its size and starts
+    after the latest of the highest points before it. Running values are found
+    within each day and carried over from day to day, so no task holds all
+    hands of a busy player.
+    """
+    in_blinds = F.when(F.col("big_blind") == 0, 0.0).otherwise(F.col("net").cast("double") / F.col("big_blind").cast("double"))
+    hands = facts.select("player", "hand_id", "played_at", F.to_date("played_at").alias("day"), in_blinds.alias("blinds"),
+                         F.col("net").alias("won"))
+    points = (T.running_totals(hands, ["played_at", "hand_id"], F.col("day"), {"running": F.col("won")})
+              .withColumn("point", F.struct(F.col("running").cast(CHIPS).alias("height"), F.col("point_no").alias("no"))))
+
+    earlier_days = Window.partitionBy("player").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (points.groupBy("player", "day").agg(F.max("point").alias("top"))
+               .select("player", "day", F.max("top").over(earlier_days).alias("earlier_top")))
+    so_far = Window.partitionBy("player", "day").orderBy("point_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.struct(F.lit(0).cast(CHIPS).alias("height"), F.lit(0).cast("long").alias("no"))
+    falls = (points.withColumn("day_top", F.max("point").over(so_far)).join(earlier, ["player", "day"])
+             .withColumn("top", F.greatest(start, "earlier_top", "day_top"))
+             .withColumn("fall", (F.col("top.height") - F.col("point.height")).cast(CHIPS)))
+    worst = falls.groupBy("player").agg(
+        F.count("*").alias("hands"), (10 * F.stddev_samp("blinds")).alias("sd_100"),
+        F.max(F.struct("fall", (-F.col("point_no")).alias("minus_no"), "top", "played_at")).alias("w"))
+
+    number, last = F.col("point_no"), -F.col("w.minus_no")
+    fell = F.col("w.fall") > 0
+    return (points.select("player", "point_no", "played_at", "point").join(worst, "player")
+            .groupBy("player", "hands", "sd_100", "w")
+            .agg(F.max(F.when(number == F.col("w.top.no") + 1, F.col("played_at"))).alias("first_at"),
+                 F.max((number > last) & (F.col("point.height") >= F.col("w.top.height"))).alias("back"))
+            .select("player", "hands", "sd_100", F.col("w.fall").alias("downswing"), F.when(fell, F.col("first_at")).alias("started_at"),
+                    F.when(fell, F.col("w.played_at")).alias("ended_at"),
+                    F.when(fell, last - F.col("w.top.no")).otherwise(0).cast("long").alias("swing_hands"),
+                    F.when(fell, F.col("back")).alias("recovered")))

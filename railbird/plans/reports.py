@@ -86,6 +86,11 @@ def player_sessions(spark, tables_dir, gap_minutes: float = 30):
     return R.player_sessions(facts(spark, tables_dir), gap_minutes)
 
 
+def player_swings(spark, tables_dir):
+    """How hard each player's ring results swing, to size a bankroll."""
+    return S.player_swings(facts(spark, tables_dir))
+
+
 def head_to_head(spark, tables_dir):
     return R.head_to_head(facts(spark, tables_dir))
 

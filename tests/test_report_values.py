@@ -1,6 +1,8 @@
 """Reports and feed views on a few made-up rows, with answers worked out by hand."""
 
 import datetime as dt
+import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -128,3 +130,31 @@ def test_game_words(spark):
     words = ["NL Hold'em", "PL Omaha Hi-Lo", "Limit Omaha", "No Limit Hold'em", "Pot Limit Omaha", "Chess"]
     rows = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "i int, words string").orderBy("i").select(*game_codes("words"))
     assert [tuple(r) for r in rows.collect()] == [("NL", "HE"), ("PL", "O8"), ("L", "O"), ("NL", "HE"), ("PL", "O"), (None, None)]
+
+
+def _swing(hands):
+    """The largest fall of one player's running net by comparing every two points."""
+    heights = [0]
+    for _, _, net in hands:
+        heights.append(heights[-1] + net)
+    size = max(heights[a] - heights[b] for b in range(len(heights)) for a in range(b + 1))
+    if not size:
+        return len(hands), 0, None, None, 0, None
+    end = next(b for b in range(len(heights)) if max(heights[:b + 1]) - heights[b] == size)
+    top = max(a for a in range(end) if heights[a] == max(heights[:end]))
+    return len(hands), size, hands[top][0], hands[end - 1][0], end - top, max(heights[end:]) >= heights[top]
+
+
+def test_swings_equal_all_pairs_of_points(spark):
+    rng = random.Random(4)
+    hands = {player: sorted((DAY + dt.timedelta(hours=rng.randrange(120)), i, rng.randint(-4, 4 + lift)) for i in range(count))
+             for player, count, lift in (("ann", 80, 0), ("bob", 80, 2), ("cy", 7, 0), ("dee", 1, 0), ("eve", 60, -1))}
+    hands["flo"] = [(DAY, 1, 5), (LATER, 2, 0)]  # never falls
+    rows = [(p, i, at, Decimal(net), Decimal(2 if p != "cy" else 0)) for p, own in hands.items() for at, i, net in own]
+    facts = spark.createDataFrame(rows, "player string, hand_id long, played_at timestamp, net decimal(18,2), big_blind decimal(18,2)")
+    found = {r.player: r for r in S.player_swings(facts).collect()}
+    assert {p: (r.hands, r.downswing, r.started_at, r.ended_at, r.swing_hands, r.recovered) for p, r in found.items()} == {
+        p: _swing(own) for p, own in hands.items()}
+    assert found["dee"].sd_100 is None and found["cy"].sd_100 == 0
+    assert abs(found["ann"].sd_100 - 10 * statistics.stdev(net / 2 for _, _, net in hands["ann"])) < 1e-9
+    assert S.player_swings(facts.limit(0)).count() == 0
