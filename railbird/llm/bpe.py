@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,7 +138,9 @@ class WordBpe:
         self.special_pieces = {s: np.array([i], dtype="<i4").tobytes() for s, i in special.items()}
         self.symbols = byte_symbols()
         self.recent = recent_letters()
-        self.rare = self.recent.keys() | RECENT_SMALL.keys()
+        self.rare = np.zeros(0x110000, dtype=bool)
+        self.rare[[*self.recent, *RECENT_SMALL]] = True
+        self.by_id = pa.array([self.strings.get(i, "") for i in range(max(self.strings) + 1)], pa.string())
 
     def split_word(self, word: str) -> list[str]:
         symbols = [self.symbols[b] for b in word.encode("utf-8", "replace")]
@@ -148,7 +151,7 @@ class WordBpe:
         text = unicodedata.normalize("NFC", text)
         # Lower-cased character by character: a capital sigma at a word's end stays a plain sigma.
         text = "σ".join(part.lower() for part in text.split("Σ"))
-        if text.isascii() or self.rare.isdisjoint(map(ord, text)):
+        if text.isascii() or not self.rare[np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")].any():
             return self.words.findall(text)
         text = text.translate(RECENT_SMALL)
         return [text[slice(*word.span())] for word in self.words.finditer(text.translate(self.recent))]
@@ -167,8 +170,14 @@ class WordBpe:
     def encode(self, text: str | None) -> list[int]:
         return np.frombuffer(b"".join(self.encode_pieces(text or "")), dtype="<i4").tolist()
 
-    def decode(self, ids: list[int] | None) -> str:
-        return " ".join([self.strings[i] for i in ids or [] if i in self.strings])
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The vocabulary strings of each list of ids, joined by spaces."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+        known = (flat >= 0) & (flat < len(self.by_id))
+        ends = np.concatenate([[0], np.cumsum(known)])[ends]
+        strings = self.by_id.take(pa.array(flat[known]))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), strings), " ")
 
 
 @lru_cache(maxsize=2)
@@ -226,7 +235,6 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_i
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_OUTPUT):
                 batch = whole.slice(start, ROWS_PER_OUTPUT)
-                decoded = pa.array([bpe.decode(ids) for ids in batch.column(at).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, bpe.decode(batch.column(at))], names=[*names, "decoded"])
 
     return in_small_batches(rows).mapInArrow(decode, StructType(rows.schema.fields + [StructField("decoded", StringType(), False)]))
