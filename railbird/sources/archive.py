@@ -10,12 +10,19 @@ holds the parts of one file. Such a file's path is ``2024-01-05/Table 7.txt``.
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlparse
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railbird.session import shared_dir
+
 # A tournament result file is 'TH' followed at once by a date yyyy?mm?dd.
 TOURNAMENT_FILE = r"^TH\d{4}\D\d{2}\D\d{2}"
 
@@ -38,6 +45,45 @@ def path_below(root: str) -> Column:
     return F.when(inner.rlike("(^|/)file_name=[^/]*/[^/]*$"), filed).otherwise(inner)
 
 
+# The characters that Spark escapes in the names of folders that stand for a column's value.
+ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
+
+def column_folder(column: str, value: str | None) -> str:
+    """The folder in which Spark keeps rows with this value of a column."""
+    return f"{column}=" + (re.sub(ESCAPED, lambda c: f"%{ord(c[0]):02X}", value) if value else "__HIVE_DEFAULT_PARTITION__")
+
+
+def write_text_files(rows: DataFrame, root: str, columns: list[str], order: list[str]) -> None:
+    """Append each row's ``value`` as a line to text files under ``root``, filed by ``columns``, in ``order`` within a file.
+
+    On a mounted disk the tasks write the files themselves. Hadoop starts a
+    process there for every permission it sets, several per file, which takes
+    far longer than writing many small files.
+    """
+    placed = rows.repartition(*columns).sortWithinPartitions(*columns, *order).select(*columns, "value")
+    folder = rows.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if store.getUri().getScheme() != "file":
+        placed.write.mode("append").partitionBy(*columns).text(root)
+        return
+    disk, part = store.makeQualified(folder).toUri().getPath(), f"part-{uuid.uuid4()}.txt"
+
+    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines = (row for frame in frames for row in frame.itertuples(index=False, name=None))
+        for place, group in groupby(lines, key=lambda row: row[:-1]):
+            inner = os.path.join(disk, *map(column_folder, columns, place))
+            os.makedirs(inner, exist_ok=True)
+            # Readers pass over hidden files, so a task that stops halfway or runs twice leaves no part of a file.
+            draft = os.path.join(inner, f".{uuid.uuid4()}")
+            with open(draft, "w", encoding="utf-8", newline="") as out:
+                out.writelines(f"{row[-1] or ''}\n" for row in group)
+            os.replace(draft, os.path.join(inner, part))
+        yield pd.DataFrame({"done": [True]})
+
+    placed.mapInPandas(write, "done boolean").count()
+
+
 def read_archive_dir(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` (recursively) as one archive row per file."""
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
@@ -75,9 +121,11 @@ def read_records_dir(spark: SparkSession, root: str, files: DataFrame | None = N
     if files is not None:
         pieces = pieces.join(files.select("file"), "file", "left_semi")
     kind = file_kind(F.col("path"))
+    shared_dir(spark)
+    # Written once: the places of the records and the records themselves are both told from it.
     kept = (pieces.select("path", "file", "split", "at", kind.alias("kind"), F.posexplode(blocks(F.col("value"))).alias("pos", "text"))
             .withColumn("text", F.when(F.col("kind") == "ring", F.regexp_extract("text", RING_SPAN, 1)).otherwise(F.col("text")))
-            .where("text != '' and kind != 'ignored'"))
+            .where("text != '' and kind != 'ignored'").checkpoint())
     place = ["path", "file", "split"]
     earlier = Window.partitionBy("path").orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
     before = kept.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
