@@ -200,3 +200,24 @@ def test_known_hands_read_only_their_ranges(spark, scratch_dir):
     near = home.known_hands(spark.createDataFrame([(5,), (2_100_000,), (3_200_000,)], "hand_id long"))
     assert near.agg(F.max("hand_id")).first()[0] < 4 << 20
     assert near.where(F.col("hand_id").between(1 << 20, (2 << 20) - 1)).count() == 0
+
+
+def test_text_files_are_appended_without_side_files(spark, scratch_dir):
+    rows = spark.createDataFrame([("a/b", "T #1.txt", 2, hand_text(2) + "\n"), ("a/b", "T #1.txt", 1, hand_text(1) + "\n"), ("c", "é=%.txt", 1, hand_text(3))],
+                                 "folder string, file_name string, n int, value string")
+    for part in (rows.where("folder = 'a/b'"), rows.where("folder = 'c'"), rows.where("folder = 'c'")):
+        A.write_text_files(part, scratch_dir, ["folder", "file_name"], ["n"])
+    found = A.read_records_dir(spark, scratch_dir).select("path", "record_no", F.substring("text", 1, 10)).collect()
+    assert sorted(map(tuple, found)) == [("a/b/T #1.txt", 1, "Hand #1001"), ("a/b/T #1.txt", 2, "Hand #1002"),
+                                         ("c/é=%.txt", 1, "Hand #1003"), ("c/é=%.txt", 2, "Hand #1003")]
+    assert not [name for _, _, names in os.walk(scratch_dir) for name in names if name.startswith(".")]
+
+
+@pytest.mark.parametrize("job", [capture.assemble_hands, capture.assemble_rakeless, capture.feed_coverage])
+def test_packets_are_decoded_once(spark, small_tables, job):
+    assert "url_decode" not in job(spark, small_tables)._jdf.queryExecution().toString()
+
+
+def test_escaped_commands_are_found(spark):
+    raw = spark.createDataFrame([("Command=History&Text=x",), ("%43ommand=Histor%79",), ("Command=Ping&Table=%231",)], "payload string")
+    assert [r[0] for r in raw.select(P.may_be("History")).collect()] == [True, True, False]
