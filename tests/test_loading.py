@@ -148,6 +148,23 @@ def test_one_file_is_split_at_blank_lines_in_order(spark, scratch_dir):
     assert found == dict(enumerate(texts, 1))
 
 
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, scratch_dir):
+    # Made-up records, one in each file.
+    for i in range(60):
+        _file(f"{scratch_dir}/in", f"{i}.txt", f"Hand #{i}-1\nRake (0)")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30")  # so that Spark's own tasks take one file each
+    try:
+        files = A.list_dir(spark, f"{scratch_dir}/in")
+        assert files.rdd.getNumPartitions() <= A.TASKS_PER_CORE * spark.sparkContext.defaultParallelism < 60
+        some = files.where("path like '1%'").checkpoint()
+        for most_named in (0, 100):
+            found = A.read_records_dir(spark, f"{scratch_dir}/in", some, most_named).select("path", "record_no", "text").collect()
+            assert {tuple(r) for r in found} == {(f"{i}.txt", 1, f"Hand #{i}-1\nRake (0)") for i in (1, *range(10, 20))}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("stop_at", ["hourly", "commit"])
 def test_a_stopped_pass_changes_nothing(spark, scratch_dir, monkeypatch, stop_at):
     root = f"{scratch_dir}/warehouse"
