@@ -31,8 +31,7 @@ def step_batch(raw: DataFrame, left: DataFrame) -> tuple[DataFrame, DataFrame, D
         return left.where(F.col("kind") == kind)
 
     last_seq = of("last").agg(F.max("seq")).first()[0]
-    packets = read_packets(raw if last_seq is None else raw.where(F.col("seq") > last_seq))
-    packets = packets.where(F.col("command").isin(FD.TOURNAMENT_COMMANDS)).checkpoint()
+    packets = read_packets(raw if last_seq is None else raw.where(F.col("seq") > last_seq), FD.TOURNAMENT_COMMANDS).checkpoint()
     owner = of("owner").select("seq", "idx", F.concat(F.lit(FD.NAME_LINE + " "), "name").alias("line"))
     lines = FD.info_lines(packets, owner).checkpoint()
     prizes = FD.prize_lines(lines).unionByName(of("prize").select("name", "seq", "idx", "rank", "amount"))

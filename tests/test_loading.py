@@ -238,3 +238,14 @@ def test_packets_are_decoded_once(spark, small_tables, job):
 def test_escaped_commands_are_found(spark):
     raw = spark.createDataFrame([("Command=History&Text=x",), ("%43ommand=Histor%79",), ("Command=Ping&Table=%231",)], "payload string")
     assert [r[0] for r in raw.select(P.may_be("History")).collect()] == [True, True, False]
+
+
+def test_fields_are_read_in_place_as_decoded_in_full(spark):
+    # Made-up payloads with escaped keys, repeated keys, and values that are empty or broken.
+    payloads = ["Command=History&Table=a+b%231&Text=x%C3%A9", "%43ommand=Histor%79&T%61ble=1&Text==y", "Command=History&Table=&Table=2&Text=%zz&Text=3",
+                "Command=History&Tables=4&Text", "Text=5&Command=Ping&Command=History", "", None]
+    raw = spark.createDataFrame(list(enumerate(payloads)), "seq long, payload string").withColumn("received_at", F.lit(0).cast("timestamp"))
+    keys = ["Command", "Table", "Text"]
+    decoded = P.read_packets(raw).select("seq", *[F.col("fields")[k] for k in keys])
+    assert _rows(raw.where("payload != ''").select("seq", *[P.field(k).alias(f"fields[{k}]") for k in keys])) == _rows(decoded)
+    assert [r["seq"] for r in P.read_packets(raw, ["History"]).orderBy("seq").collect()] == [0, 1, 2, 3]
