@@ -240,6 +240,10 @@ def test_escaped_commands_are_found(spark):
     assert [r[0] for r in raw.select(P.may_be("History")).collect()] == [True, True, False]
 
 
+def test_coverage_writes_no_packets(spark, small_tables):
+    assert "Aggregate" not in capture.feed_coverage(spark, small_tables)._jdf.queryExecution().toString()
+
+
 def test_fields_are_read_in_place_as_decoded_in_full(spark):
     # Made-up payloads with escaped keys, repeated keys, and values that are empty or broken.
     payloads = ["Command=History&Table=a+b%231&Text=x%C3%A9", "%43ommand=Histor%79&T%61ble=1&Text==y", "Command=History&Table=&Table=2&Text=%zz&Text=3",
