@@ -240,6 +240,12 @@ def test_escaped_commands_are_found(spark):
     assert [r[0] for r in raw.select(P.may_be("History")).collect()] == [True, True, False]
 
 
+def test_only_packets_of_listed_tables_are_written(spark, small_tables):
+    listed = capture.rakeless(spark, small_tables)
+    tables = capture.history_packets(spark, small_tables, listed).select(F.col("fields")["Table"]).distinct().collect()
+    assert tables and {r[0] for r in tables} <= {r["table_name"] for r in listed.collect()}
+
+
 def test_coverage_writes_no_packets(spark, small_tables):
     assert "Aggregate" not in capture.feed_coverage(spark, small_tables)._jdf.queryExecution().toString()
 
